@@ -385,3 +385,30 @@ def export_csv_by_department(spark, data_dir):
     write_csv_folders(rows, path, "code_departement")
     schema = "{}, code_departement string".format(", ".join(f"`{c}` string" for c in NATIONAL_COLUMNS))
     return scan_csv(spark, path, ",", schema)
+
+
+# -------------------------------------------------------------- spatial
+
+
+def cross_feed_near_duplicates(spark, data_dir):
+    from borneflow.operators.spatial import cross_feed_near_duplicates as near
+
+    return near(national(spark, data_dir), paris(spark, data_dir))
+
+
+def fill_commune_from_nearest(spark, data_dir):
+    from borneflow.operators.spatial import fill_commune_from_nearest as fill
+
+    return fill(national(spark, data_dir), communes(spark, data_dir))
+
+
+def fast_charger_gap_by_commune(spark, data_dir):
+    from borneflow.operators.spatial import fast_charger_gap_by_commune as gap
+
+    return gap(national(spark, data_dir), communes(spark, data_dir))
+
+
+def site_clusters_connected(spark, data_dir):
+    from borneflow.operators.graph import site_clusters_connected as sites
+
+    return sites(national(spark, data_dir))
