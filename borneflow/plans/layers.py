@@ -49,7 +49,8 @@ class RunConfig:
     """Paths, connections and the run date of one layered run.
 
     ``root`` holds the staging (when no database is given), bronze and silver
-    datasets. ``jdbc_url`` and ``jdbc_properties`` name the serving database;
+    datasets. ``feed_format`` is "csv" (the delivered files: national comma-,
+    Paris semicolon-separated) or "parquet". ``jdbc_url`` and ``jdbc_properties`` name the serving database;
     without them the staging and gold tables are Parquet datasets under
     ``root``. Schemas default to the known feed schemas; set them to None to
     let the CSV reader infer types instead.
@@ -69,6 +70,7 @@ class RunConfig:
     paris_schema: T.StructType | None = PARIS_SCHEMA
     jdbc_batch_size: int = 10_000
     jdbc_write_partitions: int | None = 8
+    feed_format: str = "csv"
 
     @property
     def staging_path(self) -> str:
@@ -132,6 +134,13 @@ def _read_published(spark: SparkSession, cfg: RunConfig, table: str) -> DataFram
 # ---------------------------------------------------------------- staging
 
 
+def _read_feed(spark: SparkSession, cfg: RunConfig, path: str, sep: str, schema) -> DataFrame:
+    if cfg.feed_format == "parquet":
+        return scan_parquet(spark, path, schema)
+    read = scan_csv_comma if sep == "," else scan_csv_semicolon
+    return read(spark, path, schema=schema, infer_types=schema is None)
+
+
 def clean_national(raw: DataFrame) -> DataFrame:
     """The staging transformation: placeholder dates nulled."""
     return null_sentinel_dates(raw)
@@ -142,8 +151,7 @@ def stage_national_feed(spark: SparkSession, cfg: RunConfig) -> dict[str, DataFr
     replace the staging table. Returns the staged rows and reports: the
     profile of the raw feed and its placeholder audit (taken before
     cleaning, so it shows what was removed)."""
-    raw = scan_csv_comma(spark, cfg.national_path, schema=cfg.national_schema,
-                         infer_types=cfg.national_schema is None)
+    raw = _read_feed(spark, cfg, cfg.national_path, ",", cfg.national_schema)
     staged = clean_national(raw)
     if cfg.jdbc_url:
         write_jdbc(staged, cfg.jdbc_url, cfg.staging_table, cfg.jdbc_properties,
@@ -208,8 +216,7 @@ def build_bronze_national(spark: SparkSession, cfg: RunConfig) -> dict[str, Data
 def build_bronze_paris(spark: SparkSession, cfg: RunConfig) -> dict[str, DataFrame]:
     """The Paris CSV, uncleaned, to Parquet partitioned like the national data."""
     cfg = cfg.resolved()
-    raw = scan_csv_semicolon(spark, cfg.paris_path, schema=cfg.paris_schema,
-                             infer_types=cfg.paris_schema is None)
+    raw = _read_feed(spark, cfg, cfg.paris_path, ";", cfg.paris_schema)
     return _write_bronze(spark, raw, cfg.bronze_paris_path, cfg.run_date,
                          _bronze_schema(cfg.paris_schema))
 

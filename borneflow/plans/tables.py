@@ -412,3 +412,127 @@ def site_clusters_connected(spark, data_dir):
     from borneflow.operators.graph import site_clusters_connected as sites
 
     return sites(national(spark, data_dir))
+
+
+# --------------------------------------------------------------- layers
+
+
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def serving_database(spark: SparkSession) -> tuple[str, dict[str, str]]:
+    """JDBC URL and properties of the serving database.
+
+    Taken from the session settings ``borneflow.jdbc.url``,
+    ``borneflow.jdbc.driver``, ``borneflow.jdbc.user`` and
+    ``borneflow.jdbc.password``. Without a URL, an embedded Derby database is
+    created in a new work folder; it lives inside this Spark process and its
+    work folder must be on a local file system.
+    """
+    url = spark.conf.get("borneflow.jdbc.url", None)
+    props: dict[str, str] = {}
+    for key in ("driver", "user", "password"):
+        value = spark.conf.get(f"borneflow.jdbc.{key}", None)
+        if value:
+            props[key] = value
+    if url:
+        return url, props
+    folder = work_path(spark, "serving-db")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    return f"jdbc:derby:{local};create=true", {"driver": DERBY_DRIVER, "pushDownPredicate": "false"}
+
+
+def run_config(spark: SparkSession, data_dir: str, with_database: bool = True):
+    """A layered-run configuration over the Parquet tables of ``data_dir``,
+    storing its datasets in a new work folder."""
+    from borneflow.plans.layers import RunConfig
+
+    url, props = serving_database(spark) if with_database else (None, {})
+    return RunConfig(
+        national_path=f"{data_dir.rstrip('/')}/irve_points.parquet",
+        paris_path=f"{data_dir.rstrip('/')}/paris_points.parquet",
+        root=work_path(spark, "layers"),
+        run_date=run_date_of(spark),
+        jdbc_url=url,
+        jdbc_properties=props,
+        feed_format="parquet",
+    )
+
+
+def _layers(spark, cfg, names):
+    from borneflow.plans.layers import run_pipeline
+
+    return run_pipeline(spark, cfg, tuple(names))
+
+
+def build_bronze_national(spark, data_dir):
+    cfg = run_config(spark, data_dir)
+    return _layers(spark, cfg, ["staging", "bronze_national"])["bronze_national.bronze"]
+
+
+def build_bronze_paris(spark, data_dir):
+    cfg = run_config(spark, data_dir, with_database=False)
+    return _layers(spark, cfg, ["bronze_paris"])["bronze_paris.bronze"]
+
+
+def build_silver(spark, data_dir):
+    cfg = run_config(spark, data_dir)
+    return _layers(spark, cfg, ["staging", "bronze_national", "bronze_paris", "silver"])["silver.silver"]
+
+
+def write_catalog_table(spark, data_dir):
+    """The silver rows written as a partitioned external catalog table and
+    read back through the table name."""
+    return build_silver(spark, data_dir)
+
+
+def build_gold_detail(spark, data_dir):
+    from borneflow.plans.layers import _read_published
+
+    cfg = run_config(spark, data_dir)
+    out = _layers(spark, cfg, ["staging", "bronze_national", "bronze_paris", "silver", "gold_detail"])
+    return _read_published(spark, cfg, cfg.detail_table).select(*out["gold_detail.detail"].columns)
+
+
+def build_gold_ranking(spark, data_dir):
+    from borneflow.plans.layers import published_ranking
+
+    cfg = run_config(spark, data_dir)
+    _layers(spark, cfg, ["staging", "bronze_national", "bronze_paris", "silver", "gold_ranking"])
+    return published_ranking(spark, cfg)
+
+
+def run_all_layers(spark, data_dir):
+    from borneflow.plans.layers import LAYERS, published_ranking
+
+    cfg = run_config(spark, data_dir)
+    _layers(spark, cfg, LAYERS)
+    return published_ranking(spark, cfg)
+
+
+def rerun_after_stop(spark, data_dir):
+    """A run with another run date, then a run stopped after its bronze
+    layers, then a restart from scratch: the silver table afterwards."""
+    from dataclasses import replace
+
+    from borneflow.plans.layers import LAYERS, read_silver
+
+    cfg = run_config(spark, data_dir)
+    earlier = replace(cfg, run_date=cfg.run_date - dt.timedelta(days=30))
+    _layers(spark, earlier, LAYERS)
+    _layers(spark, cfg, ["staging", "bronze_national", "bronze_paris"])
+    _layers(spark, cfg, LAYERS)
+    return read_silver(spark, cfg)
+
+
+def write_jdbc(spark, data_dir):
+    """The Paris feed written twice to a serving table and read back."""
+    from borneflow.sinks.jdbc import write_jdbc as write
+    from borneflow.sources.jdbc import scan_jdbc
+
+    url, props = serving_database(spark)
+    rows = paris(spark, data_dir)
+    write(rows, url, "paris_points_copy", props, batch_size=500)
+    write(rows, url, "paris_points_copy", props, batch_size=500)
+    back = scan_jdbc(spark, url, "paris_points_copy", props)
+    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in rows.schema.fields])
