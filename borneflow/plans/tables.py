@@ -536,3 +536,18 @@ def write_jdbc(spark, data_dir):
     write(rows, url, "paris_points_copy", props, batch_size=500)
     back = scan_jdbc(spark, url, "paris_points_copy", props)
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in rows.schema.fields])
+
+
+# --------------------------------------------------------------- models
+
+
+def kmeans_station_clusters(spark, data_dir):
+    from borneflow.operators.ml import kmeans_station_clusters as clusters
+
+    return clusters(national(spark, data_dir))
+
+
+def impute_power_model(spark, data_dir):
+    from borneflow.operators.ml import impute_power_model as impute
+
+    return impute(national(spark, data_dir))

@@ -81,7 +81,8 @@ def write_catalog_table(
 def write_csv_folders(df: DataFrame, path: str, key: str, sep: str = ",") -> str:
     """Replace ``path`` with comma-separated files that have a header, one
     folder ``<key>=<value>`` per key value. Fields holding the separator, a
-    quote or a line break are quoted, inner quotes doubled."""
+    quote or a line break are quoted, inner quotes doubled, and edge spaces
+    are written as they are."""
     (
         _clustered(df, [key])
         .write.mode("overwrite")
@@ -89,6 +90,8 @@ def write_csv_folders(df: DataFrame, path: str, key: str, sep: str = ",") -> str
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("partitionOverwriteMode", "static")
         .partitionBy(key)
         .csv(path)
