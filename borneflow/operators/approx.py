@@ -73,8 +73,10 @@ def sample_points_by_department(
     depend on how the input is split into tasks: the same seed and input
     give the same rows on any cluster. Identical rows share one decision.
     """
-    placed = place_in_communes(points, communes, ("code_insee", "code_departement"))
     cols = points.columns
     bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(1_000_000))
-    kept = placed.where(bucket < F.lit(int(round(fraction * 1_000_000))))
-    return kept.select(*cols, "code_departement")
+    # The decision depends on the row alone, so it is taken before the join,
+    # which then only sees the sampled rows.
+    kept = points.where(bucket < F.lit(int(round(fraction * 1_000_000))))
+    placed = place_in_communes(kept, communes, ("code_insee", "code_departement"))
+    return placed.select(*cols, "code_departement")

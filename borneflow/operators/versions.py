@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borneflow.functions.dates import iso_utc_text, resolve_run_date, utc_timestamp
 from borneflow.functions.text import strip_edges, usable_point_id
 from borneflow.operators.cleaning import with_partition_columns
+from borneflow.operators.sequence import sequence_within_key
 
 KEY = "id_pdc_itinerance"
 # Columns carried by the current state of a point.
@@ -131,8 +132,8 @@ def point_history_versions(points: DataFrame, changes: DataFrame) -> DataFrame:
     each of its changes, numbered by ``last_modified`` (base first on ties,
     then ``change_id``), with validity intervals.
 
-    The window partitions by point over the version rows only (one per
-    change id plus one base row), sorted with spill to disk.
+    Numbering uses ``sequence_within_key``, so a point with millions of
+    changes is spread over many tasks instead of one.
     """
     base = latest_record_per_point(points).select(
         KEY,
@@ -155,13 +156,14 @@ def point_history_versions(points: DataFrame, changes: DataFrame) -> DataFrame:
         )
     )
     versions = base.unionByName(chg)
-    w = Window.partitionBy(KEY).orderBy(F.asc_nulls_first("valid_from"), "_order", "change_id")
-    return versions.select(
+    order = [F.asc_nulls_first("valid_from"), F.asc("_order"), F.asc_nulls_first("change_id")]
+    numbered = sequence_within_key(versions, KEY, order, "valid_from")
+    return numbered.select(
         KEY,
-        F.row_number().over(w).cast("int").alias("version"),
+        F.col("seq").cast("int").alias("version"),
         "change_id",
         "valid_from",
-        F.lead("valid_from").over(w).alias("valid_to"),
+        F.col("next_value").alias("valid_to"),
         "is_deleted",
         "nom_operateur",
         "puissance_nominale",

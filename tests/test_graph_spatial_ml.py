@@ -102,3 +102,31 @@ def test_power_model_beats_mean_on_held_out_rows(spark, mid_dir):
     filled = impute_power_model(points)
     assert filled.count() == points.count()
     assert filled.where(F.col("power_kw").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_sequence_within_key_splits_hot_keys(spark, batch_rows):
+    import datetime as dt
+
+    from pyspark.sql import Window
+
+    from borneflow.operators.sequence import sequence_within_key
+
+    rnd = random.Random(11)
+    start = dt.datetime(2025, 1, 1)
+    rows = [("hot", start + dt.timedelta(minutes=i), i) for i in range(600)]
+    rows += [(f"k{j % 37}", start + dt.timedelta(minutes=rnd.randint(0, 10_000)), 1000 + j) for j in range(300)]
+    df = spark.createDataFrame(rows, "key string, ts timestamp, tie long")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        order = [F.asc("ts"), F.asc("tie")]
+        got = {(r["key"], r["tie"]): (r["seq"], r["next_value"])
+               for r in sequence_within_key(df, "key", order, "ts", num_partitions=16).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    w = Window.partitionBy("key").orderBy("ts", "tie")
+    expected = {(r["key"], r["tie"]): (r["seq"], r["nxt"])
+                for r in df.select("key", "tie", F.row_number().over(w).alias("seq"),
+                                   F.lead("ts").over(w).alias("nxt")).collect()}
+    assert got == expected

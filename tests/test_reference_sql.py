@@ -12,17 +12,19 @@ from borneflow.plans import tables
 from tests.conftest import assert_same_rows, data_root, duck_over
 
 SQL_DIR = Path(tables.__file__).resolve().parent / "sql"
-# Jobs that run the whole layered chain; they are checked on one folder only.
-LAYERED = {
-    "build_silver", "write_catalog_table", "build_gold_detail", "build_gold_ranking",
-    "run_all_layers", "rerun_after_stop", "build_bronze_national",
-}
+# Jobs that run the whole layered chain. The two end-to-end ones are checked
+# on the odd tables; the single layers are covered by test_layers.py.
+LAYERED = {"run_all_layers", "rerun_after_stop"}
+SINGLE_LAYERS = {"build_silver", "write_catalog_table", "build_gold_detail", "build_gold_ranking",
+                 "build_bronze_national"}
 JOB_NAMES = {"scan_parquet": "scan_parquet_job", "write_partitioned_parquet": "write_partitioned_parquet_job"}
 
 
 def _cases():
     folders = ["sf0.001", "odd"]
     for path in sorted(SQL_DIR.glob("*.sql")):
+        if path.stem in SINGLE_LAYERS:
+            continue
         for folder in folders:
             if path.stem in LAYERED and folder != "odd":
                 continue
