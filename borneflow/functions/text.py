@@ -39,9 +39,14 @@ def accent_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+# White space characters removed from the edges of text: space, tab, line
+# feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_edges(c: ColumnLike) -> Column:
     """Remove leading and trailing white space (any kind, not only blanks)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def squish(c: ColumnLike) -> Column:

@@ -21,7 +21,7 @@ from borneflow.operators import quality as Q
 from borneflow.operators import reports as R
 from borneflow.operators import versions as V
 from borneflow.schemas import NATIONAL_COLUMNS
-from borneflow.session import work_path
+from borneflow.session import is_local, work_path
 from borneflow.sinks.files import replace_partitions, write_csv_folders, write_partitioned_parquet
 from borneflow.sources.files import read_table, scan_csv, scan_parquet
 
@@ -437,6 +437,8 @@ def serving_database(spark: SparkSession) -> tuple[str, dict[str, str]]:
             props[key] = value
     if url:
         return url, props
+    if not is_local(spark):
+        raise RuntimeError("set borneflow.jdbc.url to the serving database")
     folder = work_path(spark, "serving-db")
     local = folder[len("file:"):] if folder.startswith("file:") else folder
     return f"jdbc:derby:{local};create=true", {"driver": DERBY_DRIVER, "pushDownPredicate": "false"}

@@ -1,9 +1,13 @@
 """File sinks: partitioned Parquet datasets, catalog tables and CSV exports.
 
-Every writer replaces its target. Rows are first clustered by the partition
-keys (a ``rebalance`` hint) so each output folder receives few, large files;
-adaptive execution splits an oversized key (such as the run date) across
-several tasks instead of sending it to one.
+Every writer replaces its target. Before a partitioned write, rows are
+clustered by the partition keys so each output folder receives one file per
+``rows_per_file`` rows instead of one file per task: a pre-pass counts the
+rows of each key (reading only the key columns), keys holding more rows than
+one file should are salted over several files, and the rows are then
+hash-partitioned on (keys, salt). A hot key (such as the run date that every
+undated row gets) is thus split over many tasks, while small datasets keep
+one writer per shuffle partition.
 """
 
 from __future__ import annotations
@@ -11,12 +15,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from borneflow.schemas import PARTITION_KEYS
 
+# Rows per output file above which a partition value is split over files.
+ROWS_PER_FILE = 2_000_000
 
-def _clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.hint("rebalance", *keys) if keys else df
+
+def _clustered(df: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    if not keys:
+        return df
+    spark = df.sparkSession
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    heavy = counts.where(F.col("_n") > rows_per_file).withColumn(
+        "_files", F.ceil(F.col("_n") / F.lit(rows_per_file)).cast("int")
+    ).drop("_n")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # One row per key that needs several files: at most rows / rows_per_file.
+    if heavy.isEmpty():
+        return df.repartition(n, *keys)
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(heavy[k])
+        cond = c if cond is None else cond & c
+    salted = df.join(F.broadcast(heavy), cond, "left").select(
+        *[df[c] for c in df.columns],
+        F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.coalesce(heavy["_files"], F.lit(1))).alias("_salt"),
+    )
+    return salted.repartition(n, *keys, "_salt").drop("_salt")
 
 
 def write_partitioned_parquet(
