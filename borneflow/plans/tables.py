@@ -338,7 +338,15 @@ def latest_record_per_point(spark, data_dir):
 
 
 def upsert_point_updates(spark, data_dir):
-    return V.upsert_point_updates(national(spark, data_dir), changes(spark, data_dir))
+    """Current state of every point: the state table is built from the
+    national feed, the changes are merged into it by key, and the merged
+    table is read back."""
+    from borneflow.streaming.changes import init_state, merge_changes_into_state, read_state
+
+    state = work_path(spark, "point-state")
+    init_state(national(spark, data_dir), state)
+    merge_changes_into_state(spark, changes(spark, data_dir), state)
+    return read_state(spark, state)
 
 
 def ranking_after_updates(spark, data_dir):

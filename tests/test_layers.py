@@ -102,3 +102,22 @@ def test_missing_input_stops_the_run(spark, cfg, tmp_path):
     broken = replace(cfg, paris_path=str(tmp_path / "missing.csv"))
     with pytest.raises(Exception):
         layers.run_pipeline(spark, broken)
+
+
+def test_interrupted_write_is_refused_then_replaced(spark, cfg, tmp_path):
+    import os
+
+    layers.run_pipeline(spark, cfg, ("staging", "bronze_national", "bronze_paris", "silver"))
+    silver = str(tmp_path / "lake" / "silver" / cfg.silver_table)
+    # Leave the silver folder as a stopped write would: no commit marker and
+    # a partition folder holding a stray file.
+    os.remove(os.path.join(silver, "_SUCCESS"))
+    stray = os.path.join(silver, "year=1999", "month=1", "day=1")
+    os.makedirs(stray)
+    with open(os.path.join(stray, "part-00000-stray.snappy.parquet"), "wb") as fh:
+        fh.write(b"not parquet")
+    with pytest.raises(layers.IncompleteOutputError):
+        layers.run_pipeline(spark, cfg, ("gold_detail",))
+    layers.run_pipeline(spark, cfg)
+    assert not os.path.exists(os.path.join(silver, "year=1999"))
+    assert layers.read_silver(spark, cfg).count() == 5

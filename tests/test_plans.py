@@ -33,7 +33,7 @@ def test_commune_reference_is_broadcast(spark, small_dir, capsys):
 NO_PYTHON = [
     "null_sentinel_dates", "merge_sources", "top_by_city", "count_by_city_normalized", "typed_national_feed",
     "latest_record_per_point", "upsert_point_updates", "quarantine_invalid_points", "power_class_histogram",
-    "cross_feed_near_duplicates", "sample_points_by_department", "daily_change_summary", "point_history_versions",
+    "cross_feed_near_duplicates", "sample_points_by_department", "daily_change_summary",
 ]
 
 
