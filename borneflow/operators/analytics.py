@@ -313,3 +313,43 @@ def flag_swapped_coordinates(points: DataFrame) -> DataFrame:
 def usable_points(points: DataFrame) -> DataFrame:
     """Rows with a present, non-placeholder charging-point id."""
     return points.where(usable_point_id("id_pdc_itinerance"))
+
+
+def capacity_by_department(latest: DataFrame, communes: DataFrame, fast_kw: float = 50.0) -> DataFrame:
+    """Charging capacity per department over the latest record of each
+    point: points, points with a readable positive power, total and mean kW,
+    fast points (power >= ``fast_kw``) and their share of powered points."""
+    placed = place_in_communes(latest.select("code_insee_commune", "puissance_nominale"),
+                               communes, ("code_insee", "code_departement"))
+    p = power_kw("puissance_nominale")
+    return (
+        placed.groupBy("code_departement")
+        .agg(
+            _n("n_points"),
+            F.count(p).alias("n_with_power"),
+            F.sum(p).alias("total_kw"),
+            F.avg(p).alias("avg_kw"),
+            F.count_if(F.coalesce(p >= fast_kw, F.lit(False))).alias("n_fast"),
+        )
+        .withColumn("fast_share", F.col("n_fast") / F.col("n_with_power"))
+    )
+
+
+def stale_points_by_operator(latest: DataFrame, as_of, max_age_days: int = 365) -> DataFrame:
+    """Per operator key, points whose latest record was last modified more
+    than ``max_age_days`` before ``as_of`` (a date), their share, and the
+    oldest modification time."""
+    from borneflow.functions.dates import utc_timestamp
+
+    ts = utc_timestamp("last_modified")
+    cutoff = F.lit(as_of).cast("timestamp") - F.make_dt_interval(days=F.lit(max_age_days))
+    return (
+        latest.select(operator_key("nom_operateur").alias("operator_key"), ts.alias("ts"))
+        .groupBy("operator_key")
+        .agg(
+            _n("n_points"),
+            F.count_if(F.coalesce(F.col("ts") < cutoff, F.lit(False))).alias("n_stale"),
+            F.min("ts").alias("oldest_modified"),
+        )
+        .withColumn("stale_share", F.col("n_stale") / F.col("n_points"))
+    )

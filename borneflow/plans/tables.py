@@ -561,3 +561,16 @@ def impute_power_model(spark, data_dir):
     from borneflow.operators.ml import impute_power_model as impute
 
     return impute(national(spark, data_dir))
+
+
+# ------------------------------------------------------- added analyses
+
+
+def capacity_by_department(spark, data_dir):
+    latest = V.latest_record_per_point(national(spark, data_dir))
+    return A.capacity_by_department(latest, communes(spark, data_dir))
+
+
+def stale_points_by_operator(spark, data_dir):
+    latest = V.latest_record_per_point(national(spark, data_dir))
+    return A.stale_points_by_operator(latest, run_date_of(spark))
