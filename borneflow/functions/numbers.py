@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from borneflow.functions.common import ColumnLike, col_of
+from borneflow.functions.common import ColumnLike
 from borneflow.functions.text import strip_edges
 
 # Plain decimal text: optional sign, digits with an optional fraction, or a

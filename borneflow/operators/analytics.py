@@ -18,9 +18,6 @@ from borneflow.functions.numbers import flag_is_true, power_kw
 from borneflow.functions.text import name_key, operator_key, strip_edges, usable_point_id
 from borneflow.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
-COMMUNE_COLUMNS = ("code_insee", "nom_commune", "code_postal", "code_departement", "population")
-
-
 def _n(alias: str = "n_rows"):
     return F.count(F.lit(1)).alias(alias)
 

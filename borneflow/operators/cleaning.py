@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from borneflow.functions.dates import (
     as_text,
@@ -132,13 +131,3 @@ def typed_national_feed(df: DataFrame) -> DataFrame:
         return F.col(name)
 
     return df.select(*[typed(c).alias(c) for c in df.columns])
-
-
-def typed_schema_names() -> dict[str, T.DataType]:
-    """Types given by ``typed_national_feed`` to its non-text columns."""
-    out: dict[str, T.DataType] = {c: T.BooleanType() for c in FLAG_COLUMNS}
-    out["nbre_pdc"] = T.IntegerType()
-    out.update({c: T.DoubleType() for c in DECIMAL_COLUMNS})
-    out.update({c: T.DateType() for c in DATE_COLUMNS})
-    out["last_modified"] = T.TimestampType()
-    return out

@@ -87,6 +87,27 @@ def merge_sources(
     return union_all(cast_to_schema(left, right.schema), right)
 
 
+def cross_feed_overlap(
+    national: DataFrame,
+    local: DataFrame,
+    key: str = "id_pdc_itinerance",
+    key_column: str = "code_insee_commune",
+    excluded_value: str = "75056",
+) -> DataFrame:
+    """Point ids present in both feeds (exact text, NULL excluded) with their
+    rows in each feed and the national rows the merge keeps (code not exactly
+    ``excluded_value``); those kept rows appear twice after the merge. Each
+    side is reduced to one row per id before the join."""
+    kept = F.coalesce(F.col(key_column) != F.lit(excluded_value), F.lit(True))
+    n = (
+        national.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n_national"), F.count_if(kept).alias("n_national_kept"))
+    )
+    p = local.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n_paris"))
+    return n.join(p, key).select(key, "n_national", "n_paris", "n_national_kept")
+
+
 def schema_drift_report(spark: SparkSession, national: DataFrame, local: DataFrame) -> DataFrame:
     """One row per column name of either schema: its type on each side, the
     status ('same', 'cast', 'national_only', 'local only' as 'paris_only')

@@ -47,6 +47,26 @@ def quarantine_invalid_points(df: DataFrame, run_date=None) -> tuple[DataFrame,
     return tagged.where(~broken).drop("reasons"), tagged.where(broken)
 
 
+def write_checked(df: DataFrame, path: str, run_date=None) -> str:
+    """Check every row once and write the valid rows to ``path/status=valid``
+    and the quarantined rows, with their reasons, to
+    ``path/status=quarantined``."""
+    tagged = with_reasons(df, run_date)
+    status = F.when(F.size("reasons") > 0, "quarantined").otherwise("valid")
+    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    return path
+
+
+def read_valid(spark, path: str) -> DataFrame:
+    """Rows that broke no rule, as written by ``write_checked``."""
+    return spark.read.parquet(path).where(F.col("status") == "valid").drop("reasons", "status")
+
+
+def read_quarantined(spark, path: str) -> DataFrame:
+    """Quarantined rows with their reasons, as written by ``write_checked``."""
+    return spark.read.parquet(path).where(F.col("status") == "quarantined").drop("status")
+
+
 def rule_counts(quarantined: DataFrame) -> DataFrame:
     """Quarantined rows per rule (every rule listed)."""
     aggs = [F.count_if(F.array_contains("reasons", r)).alias(r) for r in RULES]

@@ -25,7 +25,6 @@ STATE_VALUES = (
     "nom_operateur", "code_insee_commune", "consolidated_commune", "coordonneesXY",
     "puissance_nominale", "date_mise_en_service",
 )
-STATE_COLUMNS = (KEY, *STATE_VALUES, "last_modified", "source")
 
 
 def normalized_action(c="action"):

@@ -283,39 +283,18 @@ def flag_swapped_coordinates(spark, data_dir):
 
 
 def cross_feed_overlap(spark, data_dir):
-    """Point ids present in both feeds with their row counts per feed and the
-    national copies the merge keeps (code not exactly 75056)."""
-    n = (
-        national(spark, data_dir)
-        .where(F.col("id_pdc_itinerance").isNotNull())
-        .groupBy("id_pdc_itinerance")
-        .agg(
-            F.count(F.lit(1)).alias("n_national"),
-            F.count_if(F.coalesce(F.col("code_insee_commune") != "75056", F.lit(True))).alias("n_national_kept"),
-        )
-    )
-    p = (
-        paris(spark, data_dir)
-        .where(F.col("id_pdc_itinerance").isNotNull())
-        .groupBy("id_pdc_itinerance")
-        .agg(F.count(F.lit(1)).alias("n_paris"))
-    )
-    return n.join(p, "id_pdc_itinerance").select(
-        "id_pdc_itinerance", "n_national", "n_paris", "n_national_kept"
-    )
+    return M.cross_feed_overlap(national(spark, data_dir), paris(spark, data_dir))
 
 
 # -------------------------------------------------------------- quality
 
 
 def quarantine_invalid_points(spark, data_dir):
-    """Quarantined rows with their reasons; valid and quarantined rows are
-    also written to their own datasets."""
-    valid, quarantined = Q.quarantine_invalid_points(national(spark, data_dir), run_date_of(spark))
-    valid.write.mode("overwrite").parquet(work_path(spark, "valid-points"))
-    out = work_path(spark, "quarantined-points")
-    quarantined.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Valid and quarantined rows written in one pass to their own folders;
+    returns the quarantined rows with their reasons."""
+    path = work_path(spark, "checked-points")
+    Q.write_checked(national(spark, data_dir), path, run_date_of(spark))
+    return Q.read_quarantined(spark, path)
 
 
 def quality_scorecard_by_operator(spark, data_dir):
