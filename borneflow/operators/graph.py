@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from borneflow.functions.geo import lon_lat
 from borneflow.functions.text import usable_point_id
 from borneflow.operators.spatial import pairs_within
-from borneflow.session import checkpoint_root
+from borneflow.session import checkpoint_root, materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -57,9 +57,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         .unionByName(edges.select(F.col("dst").alias("node")))
         .distinct()
     )
-    current = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
+    current = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = materialize(_small_star(_large_star(current)))
         current = nxt
         # Converged when the edges form stars: every node has one edge, and
         # it points at a root (a node with no edge of its own).

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from borneflow.session import checkpoint_root
+from borneflow.session import checkpoint_root, materialize
 
 
 def _local_pass(key: str, value: str, out_schema: T.StructType):
@@ -92,7 +92,7 @@ def sequence_within_key(
         T.StructField("_part_end", T.BooleanType()),
     ]
     out_schema = T.StructType(list(with_part.schema.fields) + extra)
-    local = with_part.mapInPandas(_local_pass(key, value, out_schema), out_schema).checkpoint()
+    local = materialize(with_part.mapInPandas(_local_pass(key, value, out_schema), out_schema))
 
     # Boundary rows: the first and the last row of each task, two per task.
     boundary = local.where((F.col("_pos") == 0) | F.col("_part_end")).select(

@@ -500,15 +500,16 @@ def run_all_layers(spark, data_dir):
 
 
 def rerun_after_stop(spark, data_dir):
-    """A run with another run date, then a run stopped after its bronze
-    layers, then a restart from scratch: the silver table afterwards."""
+    """An earlier run with another run date (through silver), then a run
+    stopped after its bronze layers, then a restart from scratch: the silver
+    table afterwards, which must hold no partition of the earlier runs."""
     from dataclasses import replace
 
     from borneflow.plans.layers import LAYERS, read_silver
 
     cfg = run_config(spark, data_dir)
     earlier = replace(cfg, run_date=cfg.run_date - dt.timedelta(days=30))
-    _layers(spark, earlier, LAYERS)
+    _layers(spark, earlier, LAYERS[:4])
     _layers(spark, cfg, ["staging", "bronze_national", "bronze_paris"])
     _layers(spark, cfg, LAYERS)
     return read_silver(spark, cfg)
