@@ -74,6 +74,18 @@ def rule_counts(quarantined: DataFrame) -> DataFrame:
     return quarantined.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
+def check_and_split(df: DataFrame, path: str, run_date=None) -> dict[str, DataFrame]:
+    """Write the checked rows to ``path`` (see ``write_checked``) and return
+    the valid rows, the quarantined rows and the count per rule."""
+    write_checked(df, path, run_date)
+    quarantined = read_quarantined(df.sparkSession, path)
+    return {
+        "valid": read_valid(df.sparkSession, path),
+        "quarantined": quarantined,
+        "rule_counts": rule_counts(quarantined),
+    }
+
+
 def quality_scorecard_by_operator(df: DataFrame, run_date=None) -> DataFrame:
     """Per operator key: rows and the share of rows passing each rule."""
     flags = rule_flags(df, run_date)

@@ -292,9 +292,8 @@ def cross_feed_overlap(spark, data_dir):
 def quarantine_invalid_points(spark, data_dir):
     """Valid and quarantined rows written in one pass to their own folders;
     returns the quarantined rows with their reasons."""
-    path = work_path(spark, "checked-points")
-    Q.write_checked(national(spark, data_dir), path, run_date_of(spark))
-    return Q.read_quarantined(spark, path)
+    checked = Q.check_and_split(national(spark, data_dir), work_path(spark, "checked-points"), run_date_of(spark))
+    return checked["quarantined"]
 
 
 def quality_scorecard_by_operator(spark, data_dir):

@@ -85,3 +85,14 @@ def test_leading_date_matches_python(spark, texts):
     got = {r["i"]: r["partition_date"] for r in C.derive_partition_date(df, "2025-06-18").collect()}
     for i, t in enumerate(texts):
         assert got[i] == _python_leading_date(t), t
+
+
+def test_quarantine_outputs_and_rule_counts(spark, feeds, tmp_path):
+    national, _, _ = feeds
+    checked = Q.check_and_split(national, str(tmp_path / "checked"), "2025-06-18")
+    valid, quarantined = checked["valid"], checked["quarantined"]
+    assert valid.count() + quarantined.count() == national.count()
+    assert valid.columns == national.columns
+    counts = {r["rule"]: r["n_rows"] for r in checked["rule_counts"].collect()}
+    exploded = quarantined.select(F.explode("reasons").alias("r")).groupBy("r").count().collect()
+    assert {r["r"]: r["count"] for r in exploded} == {k: v for k, v in counts.items() if v}
