@@ -28,21 +28,20 @@ def _clustered(df: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS_PER
         return df
     spark = df.sparkSession
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    heavy = counts.where(F.col("_n") > rows_per_file).withColumn(
-        "_files", F.ceil(F.col("_n") / F.lit(rows_per_file)).cast("int")
-    ).drop("_n")
+    heavy = counts.where(F.col("_n") > rows_per_file).select(
+        *[F.col(k).alias(f"_heavy_{i}") for i, k in enumerate(keys)],
+        F.ceil(F.col("_n") / F.lit(rows_per_file)).cast("int").alias("_files"),
+    )
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # One row per key that needs several files: at most rows / rows_per_file.
     if heavy.isEmpty():
         return df.repartition(n, *keys)
     cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(heavy[k])
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_heavy_{i}"))
         cond = c if cond is None else cond & c
-    salted = df.join(F.broadcast(heavy), cond, "left").select(
-        *[df[c] for c in df.columns],
-        F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.coalesce(heavy["_files"], F.lit(1))).alias("_salt"),
-    )
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.coalesce(F.col("_files"), F.lit(1)))
+    salted = df.join(F.broadcast(heavy), cond, "left").select(*[F.col(c) for c in df.columns], salt.alias("_salt"))
     return salted.repartition(n, *keys, "_salt").drop("_salt")
 
 
@@ -51,12 +50,13 @@ def write_partitioned_parquet(
     path: str,
     keys: Sequence[str] = tuple(PARTITION_KEYS),
     compression: str = "snappy",
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> str:
     """Replace the dataset at ``path`` with ``df``, one folder per key value
     (NULL keys go to the default partition folder). Earlier content of the
     path is removed by the overwrite, so no old partition survives."""
     (
-        _clustered(df, keys)
+        _clustered(df, keys, rows_per_file)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("compression", compression)
@@ -71,11 +71,12 @@ def replace_partitions(
     path: str,
     keys: Sequence[str] = tuple(PARTITION_KEYS),
     compression: str = "snappy",
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> str:
     """Overwrite only the partitions of ``path`` that ``df`` has rows for;
     every other partition folder is left untouched."""
     (
-        _clustered(df, keys)
+        _clustered(df, keys, rows_per_file)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)

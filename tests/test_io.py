@@ -115,3 +115,21 @@ def test_delivery_folder_names_rows_by_file(spark, tmp_path):
     assert [r["delivery_file"] for r in back] == ["d1.csv", "d2.csv"]
     assert back[0]["last_modified"] == dt.datetime(2025, 6, 17, 23, 0, 0, 500000)
     assert back[1]["nom_operateur"] is None
+
+
+def test_hot_partition_is_split_over_files(spark, tmp_path):
+    hot = ["2021-03-05"] * 100 + [None] * 70 + ["2022-01-02", "2023-04-05"]
+    df = _dated(spark, hot)
+    path = str(tmp_path / "salted")
+    write_partitioned_parquet(df, path, rows_per_file=30)
+    back = scan_parquet(spark, path)
+    assert back.count() == len(hot)
+    assert sorted(r["i"] for r in back.collect()) == list(range(len(hot)))
+
+    def files(*parts):
+        folder = os.path.join(path, *parts)
+        return [f for f in os.listdir(folder) if f.endswith(".parquet")]
+
+    assert 2 <= len(files("year=2021", "month=3", "day=5")) <= 4
+    assert len(files("year=2022", "month=1", "day=2")) == 1
+    assert 2 <= len(files("year=2025", "month=6", "day=18")) <= 3
