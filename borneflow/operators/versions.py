@@ -77,16 +77,20 @@ def _change_candidates(changes: DataFrame) -> DataFrame:
     )
 
 
+# Fields of a state candidate in winning order: source (change over base),
+# event time, change id, then the values.
+STATE_ORDER = ("_rank_source", "_ts", "change_id", "is_deleted", *STATE_VALUES)
+
+
 def merge_state(candidates: DataFrame) -> DataFrame:
     """Reduce state candidates to one winner per point: any change beats the
     base record; among changes the latest ``last_modified`` then the greatest
     ``change_id`` wins. Deleted winners are kept as tombstones."""
-    order = ["_rank_source", "_ts", "change_id", "is_deleted", *STATE_VALUES]
     win = (
         candidates.groupBy(KEY)
-        .agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_w"))
+        .agg(F.max(F.struct(*[F.col(c) for c in STATE_ORDER])).alias("_w"))
     )
-    return win.select(KEY, *[F.col(f"_w.{c}").alias(c) for c in order])
+    return win.select(KEY, *[F.col(f"_w.{c}").alias(c) for c in STATE_ORDER])
 
 
 def state_view(merged: DataFrame) -> DataFrame:

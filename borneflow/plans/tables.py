@@ -26,14 +26,14 @@ from borneflow.sinks.files import replace_partitions, write_csv_folders, write_p
 from borneflow.sources.files import read_table, scan_csv, scan_parquet
 
 # Run date used when a job needs a fixed one and none is configured.
-CHECK_RUN_DATE = dt.date(2025, 6, 18)
+DEFAULT_RUN_DATE = dt.date(2025, 6, 18)
 
 
 def run_date_of(spark: SparkSession) -> dt.date:
     """Run date from the session setting ``borneflow.run_date`` (ISO text),
     else 2025-06-18, so repeated runs give the same partitions."""
     value = spark.conf.get("borneflow.run_date", None)
-    return dt.date.fromisoformat(value) if value else CHECK_RUN_DATE
+    return dt.date.fromisoformat(value) if value else DEFAULT_RUN_DATE
 
 
 def national(spark, data_dir) -> DataFrame:
