@@ -267,6 +267,23 @@ def build_gold_ranking(spark: SparkSession, cfg: RunConfig) -> dict[str, DataFra
     return {"ranking": ranking}
 
 
+def stage_feed(spark: SparkSession, cfg: RunConfig) -> dict[str, DataFrame]:
+    """The staging layer (see ``stage_national_feed``)."""
+    return stage_national_feed(spark, cfg)
+
+
+def build_bronze(spark: SparkSession, cfg: RunConfig) -> dict[str, DataFrame]:
+    """The bronze layer: both feeds to date-partitioned Parquet."""
+    out = {f"national.{k}": v for k, v in build_bronze_national(spark, cfg).items()}
+    out.update({f"paris.{k}": v for k, v in build_bronze_paris(spark, cfg).items()})
+    return out
+
+
+def build_gold(spark: SparkSession, cfg: RunConfig) -> dict[str, DataFrame]:
+    """The gold layer: the detail table, then the commune ranking."""
+    return {**build_gold_detail(spark, cfg), **build_gold_ranking(spark, cfg)}
+
+
 # ------------------------------------------------------------------- run
 
 LAYERS = ("staging", "bronze_national", "bronze_paris", "silver", "gold_detail", "gold_ranking")

@@ -121,3 +121,15 @@ def test_interrupted_write_is_refused_then_replaced(spark, cfg, tmp_path):
     layers.run_pipeline(spark, cfg)
     assert not os.path.exists(os.path.join(silver, "year=1999"))
     assert layers.read_silver(spark, cfg).count() == 5
+
+
+def test_layer_groups_run_in_order(spark, cfg):
+    cfg = cfg.resolved()
+    layers.stage_feed(spark, cfg)
+    bronze = layers.build_bronze(spark, cfg)
+    assert bronze["national.row_count"].first()["n_rows"] == 4
+    assert bronze["paris.row_count"].first()["n_rows"] == 2
+    layers.build_silver(spark, cfg)
+    gold = layers.build_gold(spark, cfg)
+    assert [tuple(r) for r in gold["ranking"].collect()] == [("Lyon", 3), ("Paris", 2)]
+    assert gold["row_count"].first()["n_rows"] == 5
