@@ -77,9 +77,16 @@ def partition_date(c: Column, dtype: T.DataType, run_date: dt.date) -> Column:
 
 
 def iso_utc_text(ts: ColumnLike) -> Column:
-    """Timestamp rendered as ISO text with a '+00:00' offset, as the national
-    feed writes it (the session time zone is expected to be UTC)."""
-    return F.date_format(col_of(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+    """Timestamp rendered as UTC ISO text with a '+00:00' offset, as the
+    national feed writes it, whatever the session time zone."""
+    wall = F.to_utc_timestamp(col_of(ts), F.current_timezone())
+    return F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+
+
+def utc_date(ts: ColumnLike) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_micros(col_of(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def utc_timestamp(text: ColumnLike) -> Column:

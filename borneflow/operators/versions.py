@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from borneflow.functions.dates import iso_utc_text, resolve_run_date, utc_timestamp
+from borneflow.functions.dates import iso_utc_text, resolve_run_date, utc_date, utc_timestamp
 from borneflow.functions.text import strip_edges, usable_point_id
 from borneflow.operators.cleaning import with_partition_columns
 from borneflow.operators.sequence import sequence_within_key
@@ -182,7 +182,7 @@ def daily_change_summary(changes: DataFrame, late_hours: float = 48.0) -> DataFr
     distinct counts need no row expansion.
     """
     lag_us = F.unix_micros("received_at") - F.unix_micros("last_modified")
-    per_change = changes.groupBy(F.to_date("received_at").alias("day"), "change_id").agg(
+    per_change = changes.groupBy(utc_date("received_at").alias("day"), "change_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max(normalized_action() == "delete").alias("_delete"),
         F.max(lag_us > F.lit(int(late_hours * 3_600_000_000))).alias("_late"),
