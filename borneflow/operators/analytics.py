@@ -335,11 +335,12 @@ def capacity_by_department(latest: DataFrame, communes: DataFrame, fast_kw: floa
 def stale_points_by_operator(latest: DataFrame, as_of, max_age_days: int = 365) -> DataFrame:
     """Per operator key, points whose latest record was last modified more
     than ``max_age_days`` before ``as_of`` (a date), their share, and the
-    oldest modification time."""
+    oldest modification time. The cutoff is counted from midnight UTC."""
     from borneflow.functions.dates import utc_timestamp
 
     ts = utc_timestamp("last_modified")
-    cutoff = F.lit(as_of).cast("timestamp") - F.make_dt_interval(days=F.lit(max_age_days))
+    midnight_utc = F.lit(f"{as_of.isoformat()}T00:00:00+00:00").cast("timestamp")
+    cutoff = midnight_utc - F.make_dt_interval(days=F.lit(max_age_days))
     return (
         latest.select(operator_key("nom_operateur").alias("operator_key"), ts.alias("ts"))
         .groupBy("operator_key")
