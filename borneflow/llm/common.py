@@ -31,5 +31,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_arrays(df: DataFrame, array: str, max_items: int = 5_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast only if its rows and the items of their
+    arrays number at most ``max_items``; otherwise the join shuffles."""
+    items = df.agg(F.sum(F.size(array) + 1)).first()[0] or 0
+    return F.broadcast(df) if items <= max_items else df
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

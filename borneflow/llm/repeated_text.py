@@ -24,9 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from borneflow.llm.common import stored, whole_text
+from borneflow.llm.common import small_arrays, stored, whole_text
 from borneflow.llm.hashing import window_hashes
-from borneflow.session import bounded_broadcast
 
 LENGTH = 200
 ANCHOR = 32
@@ -210,14 +209,15 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts = found.groupBy("anchor").agg(
         F.min("key").alias("k0"), F.max("key").alias("k1"), F.min("at").alias("a0"), F.max("at").alias("a1"), F.count(F.lit(1)).alias("n")
     )
-    twice = counts.where("k0 != k1 or a0 != a1").select("anchor", (F.col("n") > HOT_ROWS).alias("hot"))
+    # Stored, so that the join below can split a frequent anchor over tasks.
+    twice = stored(counts.where("k0 != k1 or a0 != a1").select("anchor", (F.col("n") > HOT_ROWS).alias("hot")), "twice")
     marks = stored(found.join(twice, "anchor").groupBy("key", "hot").agg(F.collect_set("at").alias("marks")), "marks")
 
     # One document stands for all copies of its text.
     wanted = marks.join(texts.select("key", "check", "first_id"), "key")
 
     def around(hot: bool, schema: str) -> DataFrame:
-        side = bounded_broadcast(wanted.where(F.col("hot") == F.lit(hot)).drop("hot"))
+        side = small_arrays(wanted.where(F.col("hot") == F.lit(hot)).drop("hot"), "marks")
         own = long.join(side, ["key", "check"]).where(F.col("doc_id").eqNullSafe(F.col("first_id")))
         return own.select("key", "check", "text", "marks").mapInPandas(_around(hot), schema)
 
@@ -233,7 +233,7 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         )
     whole = texts.where("copies > 1").select("key", "check", F.lit(0).alias("start"), F.col("n_bytes").alias("end"))
     ranges = ranges.unionByName(whole).groupBy("key", "check").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    return keyed.join(bounded_broadcast(stored(ranges, "ranges")), ["key", "check"], "left").select("doc_id", "text", "ranges")
+    return keyed.join(small_arrays(stored(ranges, "ranges"), "ranges"), ["key", "check"], "left").select("doc_id", "text", "ranges")
 
 
 def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
