@@ -19,8 +19,7 @@ from borneflow.operators.analytics import place_in_communes
 def approx_distinct_points_by_commune(points: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-NULL point ids per exact commune name.
 
-    HyperLogLog++ with relative standard deviation ``rsd``; small groups are
-    counted nearly exactly by its sparse representation.
+    HyperLogLog++ with relative standard deviation ``rsd``.
     """
     return points.groupBy("consolidated_commune").agg(
         F.approx_count_distinct("id_pdc_itinerance", rsd).alias("n_points_approx")
@@ -47,20 +46,23 @@ def approx_power_quantiles(points: DataFrame, communes: DataFrame, accuracy: int
     )
 
 
-def approx_top_operators(points: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` operator keys with the most rows.
+def approx_top_operators(points: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` operator keys with the most rows, NULL names as one key.
 
-    Counting is a hash aggregation combined on the map side, so each task
-    holds one counter per operator it has seen, and only ``k`` rows per task
-    reach the final top-k merge. The counts it returns are exact, which
-    satisfies any error bound an estimate would be held to.
+    A frequent-items sketch keeps at most ``tracked`` counters per task,
+    however many operators there are; counts are off by less than
+    ``4 / tracked`` of all rows.
     """
-    counts = (
-        points.select(operator_key("nom_operateur").alias("operator_key"))
-        .groupBy("operator_key")
-        .agg(F.count(F.lit(1)).alias("n_rows_approx"))
+    # The sketch leaves out NULL, so names get a mark and NULL is the bare mark.
+    marked = points.select(F.concat(F.lit("="), F.coalesce(operator_key("nom_operateur"), F.lit(""))).alias("item"))
+    # More than k items are read off, so that ties are broken by name.
+    top = marked.agg(F.expr(f"approx_top_k(item, {10 * k}, {tracked})").alias("top")).select(F.explode("top").alias("t"))
+    name = F.expr("nullif(substring(t.item, 2), '')")
+    return (
+        top.select(name.alias("operator_key"), F.col("t.count").alias("n_rows_approx"))
+        .orderBy(F.desc("n_rows_approx"), F.asc_nulls_last("operator_key"))
+        .limit(k)
     )
-    return counts.orderBy(F.desc("n_rows_approx"), F.asc_nulls_last("operator_key")).limit(k)
 
 
 def sample_points_by_department(
@@ -69,14 +71,13 @@ def sample_points_by_department(
     """Keep each row placed in a commune with probability ``fraction``,
     adding its department.
 
-    The decision hashes the row's values with the seed, so it does not
-    depend on how the input is split into tasks: the same seed and input
-    give the same rows on any cluster. Identical rows share one decision.
+    Each row is kept on its own, identical rows included: the decision hashes
+    the seed with the row's file and place in it. It does not depend on how
+    the input is split into tasks. ``points`` must be read from Parquet files.
     """
     cols = points.columns
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(1_000_000))
-    # The decision depends on the row alone, so it is taken before the join,
-    # which then only sees the sampled rows.
-    kept = points.where(bucket < F.lit(int(round(fraction * 1_000_000))))
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    # The decision is taken before the join, which then only sees the sampled rows.
+    kept = points.where(F.pmod(place, F.lit(1_000_000)) < F.lit(int(round(fraction * 1_000_000))))
     placed = place_in_communes(kept, communes, ("code_insee", "code_departement"))
     return placed.select(*cols, "code_departement")

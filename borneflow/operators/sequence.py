@@ -1,132 +1,44 @@
 """Row numbers and next values within keys of any size.
 
 A window partitioned by key sends every row of a key to one task, so one hot
-key (a point re-sent millions of times) would serialise the job. Here rows
-are range-partitioned on (key, ordering columns) instead, which lets Spark
-split a hot key across many tasks. Each task numbers its rows per key in one
-streaming pass; keys that cross a task boundary are then fixed up from a
-table of two rows per task (its first and last row), which is small by
-construction and broadcast.
+key (a point re-sent millions of times) would serialise the job. Here a first
+window numbers the rows within slices of time, and a second one runs over a
+single summary row per slice, adding what earlier slices hold and carrying the
+next slice's first value back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from borneflow.session import checkpoint_root, materialize
-
-
-def _local_pass(key: str, value: str, out_schema: T.StructType):
-    """Per task: local rank within key, next value within key, position in
-    the task, and end-of-key / end-of-task flags. Rows arrive sorted; the
-    last row of each batch is held back until the next batch shows whether
-    its key continues."""
-    names = out_schema.names
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: pd.DataFrame | None = None
-        pos = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if held is not None:
-                pdf = pd.concat([held, pdf], ignore_index=True)
-                base_rank, start_pos = int(held["_rank"].iloc[0]), int(held["_pos"].iloc[0])
-            else:
-                base_rank, start_pos = 1, pos
-            keys = pdf[key]
-            run_id = keys.ne(keys.shift()).cumsum()
-            rank = pdf.groupby(run_id, sort=False).cumcount() + 1
-            if held is not None:
-                rank = rank.where(run_id != run_id.iloc[0], rank + base_rank - 1)
-            same_next = keys.eq(keys.shift(-1))
-            out = pdf.assign(
-                _rank=rank.astype("int64"),
-                _next=pdf[value].shift(-1).where(same_next),
-                _last_of_key=~same_next,
-                _pos=range(start_pos, start_pos + len(pdf)),
-                _part_end=False,
-            )
-            pos = start_pos + len(pdf)
-            held = out.iloc[[-1]].drop(columns=["_next", "_last_of_key", "_part_end"])
-            body = out.iloc[:-1]
-            if len(body):
-                yield body[names]
-        if held is not None:
-            last = held.assign(
-                _next=pd.Series([pd.NaT], dtype="datetime64[ns]", index=held.index),
-                _last_of_key=True,
-                _part_end=True,
-            )
-            yield last[names]
-
-    return run
 
 
 def sequence_within_key(
-    df: DataFrame,
-    key: str,
-    order: Sequence[Column],
-    value: str,
-    num_partitions: int | None = None,
+    df: DataFrame, key: str, order: Sequence[Column], value: str, slice_seconds: int = 86_400
 ) -> DataFrame:
     """Add ``seq`` (1-based position within ``key`` by ``order``) and
     ``next_value`` (the next row's ``value`` within the key, NULL for the
-    last) without gathering any key in one task. ``value`` must be a
-    timestamp column; ``key`` must not be NULL."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, F.col(key), *order).sortWithinPartitions(F.col(key), *order)
-    with_part = ordered.withColumn("_pid", F.spark_partition_id())
-    extra = [
-        T.StructField("_rank", T.LongType()),
-        T.StructField("_next", T.TimestampType()),
-        T.StructField("_last_of_key", T.BooleanType()),
-        T.StructField("_pos", T.LongType()),
-        T.StructField("_part_end", T.BooleanType()),
-    ]
-    out_schema = T.StructType(list(with_part.schema.fields) + extra)
-    local = materialize(with_part.mapInPandas(_local_pass(key, value, out_schema), out_schema))
-
-    # Boundary rows: the first and the last row of each task, two per task.
-    boundary = local.where((F.col("_pos") == 0) | F.col("_part_end")).select(
-        "_pid", key, "_rank", "_pos", "_part_end", F.col(value).alias("_value")
+    last). ``value`` is a timestamp column and must come first in ``order``,
+    ascending with NULL first."""
+    # Rows without a time form the first slice.
+    part = F.coalesce(F.floor(F.unix_micros(value) / (slice_seconds * 1_000_000)), F.lit(-(1 << 62)))
+    inside = Window.partitionBy(key, "_slice")
+    ordered = inside.orderBy(*order)
+    numbered = (
+        df.withColumn("_slice", part)
+        .withColumn("_place", F.row_number().over(ordered))
+        .withColumn("_next", F.lead(value).over(ordered))
+        .withColumn("_rows", F.count(F.lit(1)).over(inside))
+    )
+    slices = Window.partitionBy(key).orderBy("_slice")
+    summary = numbered.where(F.col("_place") == 1).select(
+        F.col(key).alias("_key"),
+        F.col("_slice").alias("_of"),
+        (F.sum("_rows").over(slices) - F.col("_rows")).alias("_before"),
+        F.lead(value).over(slices).alias("_carry"),
     )
-    per_part: dict[int, dict] = {}
-    for r in boundary.collect():
-        info = per_part.setdefault(r["_pid"], {})
-        if r["_pos"] == 0:
-            info["first_key"], info["first_value"] = r[key], r["_value"]
-        if r["_part_end"]:
-            info["last_key"], info["last_count"] = r[key], r["_rank"]
-    fixes: dict[tuple[int, str], list] = {}
-    prev = None
-    offset = 0
-    for pid in sorted(per_part):
-        info = per_part[pid]
-        if prev is not None and per_part[prev]["last_key"] == info["first_key"]:
-            before = per_part[prev]
-            # Rows of the key in earlier tasks: its rows in the previous task,
-            # plus the previous task's own offset when the key filled it.
-            whole = before["first_key"] == before["last_key"]
-            offset = (offset if whole else 0) + before["last_count"]
-            fixes.setdefault((pid, info["first_key"]), [None, None])[0] = offset
-            fixes.setdefault((prev, before["last_key"]), [None, None])[1] = info["first_value"]
-        else:
-            offset = 0
-        prev = pid
-    fix_schema = T.StructType([
-        T.StructField("_pid", T.IntegerType()), T.StructField(key, df.schema[key].dataType),
-        T.StructField("_offset", T.LongType()), T.StructField("_carry", T.TimestampType()),
-    ])
-    fix_df = spark.createDataFrame([(p, k, o, c) for (p, k), (o, c) in fixes.items()], fix_schema)
-    joined = local.join(F.broadcast(fix_df), ["_pid", key], "left")
-    seq = F.col("_rank") + F.coalesce(F.col("_offset"), F.lit(0))
-    nxt = F.when(F.col("_last_of_key"), F.col("_carry")).otherwise(F.col("_next"))
-    return joined.select(*df.columns, seq.alias("seq"), nxt.alias("next_value"))
+    joined = numbered.join(summary, (F.col(key).eqNullSafe(F.col("_key"))) & (F.col("_slice") == F.col("_of")))
+    following = F.when(F.col("_place") == F.col("_rows"), F.col("_carry")).otherwise(F.col("_next"))
+    return joined.select(*df.columns, (F.col("_place") + F.col("_before")).alias("seq"), following.alias("next_value"))

@@ -136,7 +136,7 @@ def point_history_versions(points: DataFrame, changes: DataFrame) -> DataFrame:
     then ``change_id``), with validity intervals.
 
     Numbering uses ``sequence_within_key``, so a point with millions of
-    changes is spread over many tasks instead of one.
+    changes is spread over many tasks, a day of its changes each.
     """
     base = latest_record_per_point(points).select(
         KEY,

@@ -50,7 +50,9 @@ class RunConfig:
 
     ``root`` holds the staging (when no database is given), bronze and silver
     datasets. ``feed_format`` is "csv" (the delivered files: national comma-,
-    Paris semicolon-separated) or "parquet". ``jdbc_url`` and ``jdbc_properties`` name the serving database;
+    Paris semicolon-separated) or "parquet". ``null_marker`` is the text that
+    stands for NULL in the CSV feeds, which tells it from empty text; without
+    one, empty fields are NULL. ``jdbc_url`` and ``jdbc_properties`` name the serving database;
     without them the staging and gold tables are Parquet datasets under
     ``root``. Schemas default to the known feed schemas; set them to None to
     let the CSV reader infer types instead.
@@ -71,6 +73,7 @@ class RunConfig:
     jdbc_batch_size: int = 10_000
     jdbc_write_partitions: int | None = 8
     feed_format: str = "csv"
+    null_marker: str | None = None
 
     @property
     def staging_path(self) -> str:
@@ -127,18 +130,25 @@ def _publish(cfg: RunConfig, df: DataFrame, table: str) -> None:
 
 def _read_published(spark: SparkSession, cfg: RunConfig, table: str) -> DataFrame:
     if cfg.jdbc_url:
-        return scan_jdbc(spark, cfg.jdbc_url, table, cfg.jdbc_properties)
+        # The detail table is read by ranges of its day; the ranking is one row per commune.
+        day = "day" if table == cfg.detail_table else None
+        return scan_jdbc(spark, cfg.jdbc_url, table, cfg.jdbc_properties, partition_column=day)
     return read_committed(spark, cfg.gold_path(table))
 
 
 # ---------------------------------------------------------------- staging
 
+# The staging table has a column that only deals its rows into ranges for parallel reads.
+READ_PART = "read_part"
+READ_PARTS = 1024
+
 
 def _read_feed(spark: SparkSession, cfg: RunConfig, path: str, sep: str, schema) -> DataFrame:
     if cfg.feed_format == "parquet":
         return scan_parquet(spark, path, schema)
     read = scan_csv_comma if sep == "," else scan_csv_semicolon
-    return read(spark, path, schema=schema, infer_types=schema is None)
+    options = {} if cfg.null_marker is None else {"nullValue": cfg.null_marker}
+    return read(spark, path, schema=schema, infer_types=schema is None, **options)
 
 
 def clean_national(raw: DataFrame) -> DataFrame:
@@ -154,15 +164,12 @@ def stage_national_feed(spark: SparkSession, cfg: RunConfig) -> dict[str, DataFr
     raw = _read_feed(spark, cfg, cfg.national_path, ",", cfg.national_schema)
     staged = clean_national(raw)
     if cfg.jdbc_url:
-        write_jdbc(staged, cfg.jdbc_url, cfg.staging_table, cfg.jdbc_properties,
+        part = F.pmod(F.monotonically_increasing_id(), F.lit(READ_PARTS)).cast("int")
+        write_jdbc(staged.withColumn(READ_PART, part), cfg.jdbc_url, cfg.staging_table, cfg.jdbc_properties,
                    batch_size=cfg.jdbc_batch_size, num_partitions=cfg.jdbc_write_partitions)
-        out = scan_jdbc(spark, cfg.jdbc_url, cfg.staging_table, cfg.jdbc_properties)
-        if cfg.national_schema is not None:
-            out = out.select(*[F.col(c).cast(cfg.national_schema[c].dataType).alias(c)
-                               for c in cfg.national_schema.names])
     else:
         staged.write.mode("overwrite").parquet(cfg.staging_path)
-        out = read_committed(spark, cfg.staging_path, cfg.national_schema)
+    out = _read_staging(spark, cfg)
     return {
         "staged": out,
         "profile": profile_table(raw),
@@ -172,7 +179,8 @@ def stage_national_feed(spark: SparkSession, cfg: RunConfig) -> dict[str, DataFr
 
 def _read_staging(spark: SparkSession, cfg: RunConfig) -> DataFrame:
     if cfg.jdbc_url:
-        df = scan_jdbc(spark, cfg.jdbc_url, cfg.staging_table, cfg.jdbc_properties)
+        df = scan_jdbc(spark, cfg.jdbc_url, cfg.staging_table, cfg.jdbc_properties,
+                       partition_column=READ_PART, lower_bound=0, upper_bound=READ_PARTS).drop(READ_PART)
         if cfg.national_schema is not None:
             df = df.select(*[F.col(c).cast(cfg.national_schema[c].dataType).alias(c)
                              for c in cfg.national_schema.names])

@@ -490,15 +490,15 @@ def build_gold_ranking(spark, data_dir):
     return published_ranking(spark, cfg)
 
 
-def run_all_layers(spark, data_dir):
+def run_all_layers(spark, data_dir, cfg=None):
     from borneflow.plans.layers import LAYERS, published_ranking
 
-    cfg = run_config(spark, data_dir)
+    cfg = cfg or run_config(spark, data_dir)
     _layers(spark, cfg, LAYERS)
     return published_ranking(spark, cfg)
 
 
-def rerun_after_stop(spark, data_dir):
+def rerun_after_stop(spark, data_dir, cfg=None):
     """An earlier run with another run date (through silver), then a run
     stopped after its bronze layers, then a restart from scratch: the silver
     table afterwards, which must hold no partition of the earlier runs."""
@@ -506,7 +506,7 @@ def rerun_after_stop(spark, data_dir):
 
     from borneflow.plans.layers import LAYERS, read_silver
 
-    cfg = run_config(spark, data_dir)
+    cfg = cfg or run_config(spark, data_dir)
     earlier = replace(cfg, run_date=cfg.run_date - dt.timedelta(days=30))
     _layers(spark, earlier, LAYERS[:4])
     _layers(spark, cfg, ["staging", "bronze_national", "bronze_paris"])

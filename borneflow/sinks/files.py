@@ -1,13 +1,10 @@
 """File sinks: partitioned Parquet datasets, catalog tables and CSV exports.
 
 Every writer replaces its target. Before a partitioned write, rows are
-clustered by the partition keys so each output folder receives one file per
-``rows_per_file`` rows instead of one file per task: a pre-pass counts the
-rows of each key (reading only the key columns), keys holding more rows than
-one file should are salted over several files, and the rows are then
-hash-partitioned on (keys, salt). A hot key (such as the run date that every
-undated row gets) is thus split over many tasks, while small datasets keep
-one writer per shuffle partition.
+rebalanced by the partition keys: each output folder gets one file per shuffle
+partition that holds its rows, and adaptive execution splits a partition that
+grows beyond its target size. A hot key (such as the run date that every
+undated row gets) is thus written by many tasks.
 """
 
 from __future__ import annotations
@@ -15,34 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from borneflow.schemas import PARTITION_KEYS
 
-# Rows per output file above which a partition value is split over files.
-ROWS_PER_FILE = 2_000_000
 
-
-def _clustered(df: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    if not keys:
-        return df
-    spark = df.sparkSession
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    heavy = counts.where(F.col("_n") > rows_per_file).select(
-        *[F.col(k).alias(f"_heavy_{i}") for i, k in enumerate(keys)],
-        F.ceil(F.col("_n") / F.lit(rows_per_file)).cast("int").alias("_files"),
-    )
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # One row per key that needs several files: at most rows / rows_per_file.
-    if heavy.isEmpty():
-        return df.repartition(n, *keys)
-    cond = None
-    for i, k in enumerate(keys):
-        c = F.col(k).eqNullSafe(F.col(f"_heavy_{i}"))
-        cond = c if cond is None else cond & c
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.coalesce(F.col("_files"), F.lit(1)))
-    salted = df.join(F.broadcast(heavy), cond, "left").select(*[F.col(c) for c in df.columns], salt.alias("_salt"))
-    return salted.repartition(n, *keys, "_salt").drop("_salt")
+def _clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.hint("rebalance", *keys) if keys else df
 
 
 def write_partitioned_parquet(
@@ -50,13 +25,12 @@ def write_partitioned_parquet(
     path: str,
     keys: Sequence[str] = tuple(PARTITION_KEYS),
     compression: str = "snappy",
-    rows_per_file: int = ROWS_PER_FILE,
 ) -> str:
     """Replace the dataset at ``path`` with ``df``, one folder per key value
     (NULL keys go to the default partition folder). Earlier content of the
     path is removed by the overwrite, so no old partition survives."""
     (
-        _clustered(df, keys, rows_per_file)
+        _clustered(df, keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("compression", compression)
@@ -71,12 +45,11 @@ def replace_partitions(
     path: str,
     keys: Sequence[str] = tuple(PARTITION_KEYS),
     compression: str = "snappy",
-    rows_per_file: int = ROWS_PER_FILE,
 ) -> str:
     """Overwrite only the partitions of ``path`` that ``df`` has rows for;
     every other partition folder is left untouched."""
     (
-        _clustered(df, keys, rows_per_file)
+        _clustered(df, keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)

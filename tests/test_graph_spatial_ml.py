@@ -104,8 +104,8 @@ def test_power_model_beats_mean_on_held_out_rows(spark, mid_dir):
     assert filled.where(F.col("power_kw").isNull()).count() == 0
 
 
-@pytest.mark.parametrize("batch_rows", ["7", "10000"])
-def test_sequence_within_key_splits_hot_keys(spark, batch_rows):
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Paris"])
+def test_sequence_within_key_splits_hot_keys(spark, zone):
     import datetime as dt
 
     from pyspark.sql import Window
@@ -113,18 +113,19 @@ def test_sequence_within_key_splits_hot_keys(spark, batch_rows):
     from borneflow.operators.sequence import sequence_within_key
 
     rnd = random.Random(11)
-    start = dt.datetime(2025, 1, 1)
+    start = dt.datetime(2024, 10, 26, 20)  # across a clock change
     rows = [("hot", start + dt.timedelta(minutes=i), i) for i in range(600)]
     rows += [(f"k{j % 37}", start + dt.timedelta(minutes=rnd.randint(0, 10_000)), 1000 + j) for j in range(300)]
     df = spark.createDataFrame(rows, "key string, ts timestamp, tie long")
-    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    df = df.unionByName(df.limit(1).withColumn("ts", F.lit(None).cast("timestamp")).withColumn("tie", F.lit(-1)))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
     try:
         order = [F.asc("ts"), F.asc("tie")]
         got = {(r["key"], r["tie"]): (r["seq"], r["next_value"])
-               for r in sequence_within_key(df, "key", order, "ts", num_partitions=16).collect()}
+               for r in sequence_within_key(df, "key", order, "ts", slice_seconds=3600).collect()}
     finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+        spark.conf.set("spark.sql.session.timeZone", before)
     w = Window.partitionBy("key").orderBy("ts", "tie")
     expected = {(r["key"], r["tie"]): (r["seq"], r["nxt"])
                 for r in df.select("key", "tie", F.row_number().over(w).alias("seq"),

@@ -119,9 +119,14 @@ def test_delivery_folder_names_rows_by_file(spark, tmp_path):
 
 def test_hot_partition_is_split_over_files(spark, tmp_path):
     hot = ["2021-03-05"] * 100 + [None] * 70 + ["2022-01-02", "2023-04-05"]
-    df = _dated(spark, hot)
-    path = str(tmp_path / "salted")
-    write_partitioned_parquet(df, path, rows_per_file=30)
+    hot = hot * 20
+    df = _dated(spark, hot).repartition(6)
+    path = str(tmp_path / "rebalanced")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    try:
+        write_partitioned_parquet(df, path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     back = scan_parquet(spark, path)
     assert back.count() == len(hot)
     assert sorted(r["i"] for r in back.collect()) == list(range(len(hot)))
@@ -130,6 +135,6 @@ def test_hot_partition_is_split_over_files(spark, tmp_path):
         folder = os.path.join(path, *parts)
         return [f for f in os.listdir(folder) if f.endswith(".parquet")]
 
-    assert 2 <= len(files("year=2021", "month=3", "day=5")) <= 4
+    assert 2 <= len(files("year=2021", "month=3", "day=5")) <= 6
     assert len(files("year=2022", "month=1", "day=2")) == 1
-    assert 2 <= len(files("year=2025", "month=6", "day=18")) <= 3
+    assert 2 <= len(files("year=2025", "month=6", "day=18")) <= 6
