@@ -169,8 +169,9 @@ def _overlaps(span: Span, others: list[Span]) -> bool:
 
 
 def train_trees(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_spans: int = SAMPLE_SPANS) -> BoostedTrees:
-    """Fit the trees on the proposals of at most ``sample_docs`` documents
-    that hold any, chosen by a hash of their id."""
+    """Fit the trees on the proposals of about ``sample_docs`` documents, all
+    if there are fewer, chosen by a hash of their id; ``sample_spans`` bounds
+    the proposals."""
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -181,9 +182,11 @@ def train_trees(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_spans: i
                 rows += [(doc_id, s[1], float(_overlaps(s, known)), span_features(text, s)) for s in found]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "y", "x"])
 
-    hinted = docs.where(F.col("text").rlike(HINT))
-    chosen = hinted.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-    rows = chosen.mapInPandas(measured, "doc_id long, start int, y double, x array<double>").limit(sample_spans).toPandas()
+    share = min(1.0, sample_docs / max(docs.count(), 1))
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
+    chosen = drawn.where(F.col("text").rlike(HINT)).select("doc_id", "text")
+    rows = chosen.mapInPandas(measured, "doc_id long, start int, y double, x array<double>")
+    rows = rows.orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(sample_spans).toPandas()
     rows = rows.sort_values(["doc_id", "start"], kind="stable")
     return fit_trees(np.array(rows["x"].tolist(), dtype=float).reshape(len(rows), -1), rows["y"].to_numpy())
 
