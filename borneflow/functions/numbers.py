@@ -72,6 +72,14 @@ def power_kw(c: ColumnLike = "puissance_nominale", positive: bool = True) -> Col
     return F.when(value > 0, value) if positive else value
 
 
+def installed_kw(c: ColumnLike = "puissance_nominale") -> Column:
+    """Nominal power in kW: as ``power_kw``, and values from 1000 up are read
+    as watts. NULL unless finite and above 0."""
+    value = power_kw(c)
+    value = F.when(value < float("inf"), value)
+    return F.when(value >= 1000, value / 1000.0).otherwise(value)
+
+
 def text_to_type(c: Column, source: T.DataType, target: T.DataType) -> Column:
     """Cast ``c`` from ``source`` to ``target``, giving NULL for unreadable
     values instead of failing, whatever the session's ANSI setting."""

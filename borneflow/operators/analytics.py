@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from borneflow.functions.dates import strict_date
 from borneflow.functions.geo import lon_lat
-from borneflow.functions.numbers import flag_is_true, power_kw
-from borneflow.functions.text import name_key, operator_key, strip_edges, usable_point_id
+from borneflow.functions.numbers import flag_is_true, installed_kw, power_kw
+from borneflow.functions.text import name_key, operator_key, strip_edges
 from borneflow.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 def _n(alias: str = "n_rows"):
@@ -307,11 +307,6 @@ def flag_swapped_coordinates(points: DataFrame) -> DataFrame:
     )
 
 
-def usable_points(points: DataFrame) -> DataFrame:
-    """Rows with a present, non-placeholder charging-point id."""
-    return points.where(usable_point_id("id_pdc_itinerance"))
-
-
 def capacity_by_department(latest: DataFrame, communes: DataFrame, fast_kw: float = 50.0) -> DataFrame:
     """Charging capacity per department over the latest record of each
     point: points, points with a readable positive power, total and mean kW,
@@ -351,3 +346,38 @@ def stale_points_by_operator(latest: DataFrame, as_of, max_age_days: int = 365)
         )
         .withColumn("stale_share", F.col("n_stale") / F.col("n_points"))
     )
+
+
+def operator_power_capacity_by_department(state: DataFrame, communes: DataFrame) -> DataFrame:
+    """Installed power per department and operator over the current state of
+    the points. Unnamed operators form the NULL group; points matching no
+    commune are left out."""
+    placed = place_in_communes(state.select("code_insee_commune", "nom_operateur", "puissance_nominale"),
+                               communes, ("code_insee", "code_departement"))
+    kw = installed_kw("puissance_nominale")
+    return placed.groupBy("code_departement", operator_key("nom_operateur").alias("operator_key")).agg(
+        _n("n_points"), F.count(kw).alias("n_with_power"), F.sum(kw).alias("total_kw"), F.avg(kw).alias("avg_kw")
+    )
+
+
+# The first amount in euros per kWh: '0,30 €/kWh', '0.45 EUR / kWh'.
+PRICE_PER_KWH = r"(?i)([0-9]+(?:[.,][0-9]+)?)\s*(?:€|EUR)\s*/\s*kWh"
+
+
+def energy_price_by_operator(latest: DataFrame) -> DataFrame:
+    """Lowest, median and highest price per kWh that each operator's tariffs
+    name, over the latest record of each point. The median is exact; its
+    buffer holds distinct prices, not points."""
+    text = F.translate(F.regexp_extract("tarification", PRICE_PER_KWH, 1), ",", ".")
+    price = text.try_cast("double")
+    return (
+        latest.select(operator_key("nom_operateur").alias("operator_key"), price.alias("price"))
+        .groupBy("operator_key")
+        .agg(
+            _n("n_points"),
+            F.count("price").alias("n_priced"),
+            F.min("price").alias("min_price"),
+            F.median("price").alias("median_price"),
+            F.max("price").alias("max_price"),
+        )
+    )

@@ -111,6 +111,36 @@ def upsert_point_updates(points: DataFrame, changes: DataFrame) -> DataFrame:
     return state_view(merge_state(candidates))
 
 
+def audit_point_changes(points: DataFrame, changes: DataFrame) -> DataFrame:
+    """What the change deliveries altered: a row for each field of a point
+    that differs between the national feed and the current state, and one for
+    each point added or removed.
+
+    Both states come out of one aggregate per point, so the feed is read and
+    shuffled once."""
+    candidates = _base_candidates(latest_record_per_point(points)).unionByName(
+        _change_candidates(distinct_changes(changes))
+    )
+    whole = F.struct(*[F.col(c) for c in STATE_ORDER])
+    both = candidates.groupBy(KEY).agg(
+        F.max(F.when(F.col("_rank_source") == 0, whole)).alias("old"), F.max(whole).alias("new")
+    )
+    was, gone = F.col("old").isNotNull(), F.col("new.is_deleted")
+
+    def row(column: str, change: str, old, new):
+        return F.struct(F.lit(column).alias("column_name"), F.lit(change).alias("change"),
+                        old.cast("string").alias("old_value"), new.cast("string").alias("new_value"))
+
+    none = F.lit(None)
+    fields = F.array(*[row(c, "modified", F.col(f"old.{c}"), F.col(f"new.{c}")) for c in STATE_VALUES])
+    rows = (
+        F.when(was & gone, F.array(row(KEY, "removed", F.col(KEY), none)))
+        .when(~was & ~gone, F.array(row(KEY, "added", none, F.col(KEY))))
+        .when(was, F.filter(fields, lambda x: ~x["old_value"].eqNullSafe(x["new_value"])))
+    )
+    return both.select(KEY, F.inline(rows))
+
+
 def base_state_candidates(points: DataFrame) -> DataFrame:
     """State candidates from the national feed alone (merge input)."""
     return _base_candidates(latest_record_per_point(points))

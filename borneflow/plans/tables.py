@@ -553,3 +553,22 @@ def capacity_by_department(spark, data_dir):
 def stale_points_by_operator(spark, data_dir):
     latest = V.latest_record_per_point(national(spark, data_dir))
     return A.stale_points_by_operator(latest, run_date_of(spark))
+
+
+def operator_power_capacity_by_department(spark, data_dir):
+    state = V.upsert_point_updates(national(spark, data_dir), changes(spark, data_dir))
+    return A.operator_power_capacity_by_department(state, communes(spark, data_dir))
+
+
+def energy_price_by_operator(spark, data_dir):
+    return A.energy_price_by_operator(V.latest_record_per_point(national(spark, data_dir)))
+
+
+def commune_coverage_gaps(spark, data_dir):
+    from borneflow.operators.spatial import commune_coverage_gaps as gaps
+
+    return gaps(national(spark, data_dir), communes(spark, data_dir))
+
+
+def audit_point_changes(spark, data_dir):
+    return V.audit_point_changes(national(spark, data_dir), changes(spark, data_dir))
