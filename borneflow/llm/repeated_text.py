@@ -227,7 +227,8 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ranges = spans.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks))).applyInPandas(_compare, SPANS)
     if not marks.where("hot").isEmpty():
         windows = stored(around(True, "key long, check long, start int, digest binary"), "windows").distinct()
-        again = windows.groupBy("digest").count().where("count > 1").select("digest")
+        # Stored for the same reason as above: one window may repeat in a third of all texts.
+        again = stored(windows.groupBy("digest").count().where("count > 1").select("digest"), "repeated-windows")
         ranges = ranges.unionByName(
             windows.join(again, "digest").select("key", "check", "start", (F.col("start") + LENGTH).alias("end"))
         )
