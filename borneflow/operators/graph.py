@@ -10,8 +10,8 @@ survive lost executors.
 
 Sites link charging points through shared station ids and through
 positions within a distance. Shared keys become star edges to a key node
-(never all pairs of the key's points), and equal positions collapse into one
-position node, so the edge count stays linear in the rows.
+(never all pairs of the key's points), and points in one small grid cell are
+linked to a cell node, so the edge count stays linear in the rows.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from borneflow.functions.geo import lon_lat
 from borneflow.functions.text import usable_point_id
-from borneflow.operators.spatial import pairs_within
+from borneflow.operators.spatial import links_within
 from borneflow.session import checkpoint_root, materialize
 
 
@@ -86,22 +86,16 @@ def site_clusters_connected(points: DataFrame, metres: float = 30.0) -> DataFram
         lon.alias("lon"),
         lat.alias("lat"),
     )
-    pos_key = F.concat(F.lit("x:"), F.col("lon").cast("string"), F.lit(","), F.col("lat").cast("string"))
     self_edges = rows.select(F.col("p").alias("src"), F.col("p").alias("dst"))
     station_edges = rows.where(F.col("id_station_itinerance").isNotNull()).select(
         F.col("p").alias("src"), F.concat(F.lit("s:"), "id_station_itinerance").alias("dst")
     )
-    located = rows.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    position_edges = located.select(F.col("p").alias("src"), pos_key.alias("dst"))
-    positions = located.select("lon", "lat").distinct().withColumn("a", pos_key)
-    near = pairs_within(
-        positions,
-        positions.select(F.col("a").alias("b"), "lon", "lat"),
-        metres,
-    ).where(F.col("a") < F.col("b"))
-    near_edges = near.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    located = rows.where((F.abs("lon") < float("inf")) & (F.abs("lat") < float("inf")))
+    cell, near = links_within(located, metres)
+    cell_edges = located.select(F.col("p").alias("src"), F.concat(F.lit("x:"), cell).alias("dst"))
+    near_edges = near.select(*[F.concat(F.lit("x:"), c).alias(c) for c in ("src", "dst")])
     edges = (
-        self_edges.unionByName(station_edges).unionByName(position_edges).unionByName(near_edges).distinct()
+        self_edges.unionByName(station_edges).unionByName(cell_edges).unionByName(near_edges).distinct()
     )
     labels = connected_components(edges).where(F.col("node").startswith("p:"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("site_size"))

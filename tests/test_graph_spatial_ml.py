@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from borneflow.operators.graph import connected_components, site_clusters_connected
-from borneflow.operators.spatial import nearest, pairs_within
+from borneflow.operators.spatial import links_within, nearest, pairs_within
 
 R = 6_371_000.0
 
@@ -53,6 +53,12 @@ def test_nearest_matches_brute_force(spark, replicate):
     assert got == expected
 
 
+def test_nearest_without_targets_is_empty(spark):
+    queries = spark.createDataFrame([("q", 2.0, 48.0)], "key string, lon double, lat double")
+    targets = spark.createDataFrame([], "t_id string, t_lon double, t_lat double")
+    assert nearest(queries, targets, "key", "t_id").isEmpty()
+
+
 def test_connected_components_matches_union_find(spark):
     rnd = random.Random(5)
     nodes = [f"n{i:03d}" for i in range(200)]
@@ -93,6 +99,26 @@ def test_sites_link_stations_and_nearby_points(spark):
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 1), "E": ("E", 1)}
 
 
+def test_dense_sites_match_brute_force_with_few_links(spark):
+    rnd = random.Random(8)
+    # Made-up points: a crowded square, and a loose field in which some chains of neighbours break.
+    places = [(2.35 + rnd.uniform(0, 0.0006), 48.85 + rnd.uniform(0, 0.0004)) for _ in range(400)]
+    places += [(2.40 + rnd.uniform(0, 0.004), 48.80 + rnd.uniform(0, 0.003)) for _ in range(150)]
+    ids = [f"P{i:03d}" for i in range(len(places))]
+    site = dict(zip(ids, ids, strict=True))
+    for i, a in enumerate(ids):
+        for j in range(i):
+            if _hav(places[i], places[j]) <= 30.0 and site[a] != site[ids[j]]:
+                old, new = max(site[a], site[ids[j]]), min(site[a], site[ids[j]])
+                site = {k: new if v == old else v for k, v in site.items()}
+    rows = [(i, None, f"[{lon!r}, {lat!r}]") for i, (lon, lat) in zip(ids, places, strict=True)]
+    df = spark.createDataFrame(rows, "id_pdc_itinerance string, id_station_itinerance string, coordonneesXY string")
+    got = {r["id_pdc_itinerance"]: r["site_id"] for r in site_clusters_connected(df).collect()}
+    assert len(set(site.values())) > 5 and got == site
+    _, links = links_within(spark.createDataFrame(places, "lon double, lat double"), 30.0)
+    assert links.count() < 2 * len(places)
+
+
 def test_power_model_beats_mean_on_held_out_rows(spark, mid_dir):
     from borneflow.operators.ml import evaluate_power_model, impute_power_model
 
