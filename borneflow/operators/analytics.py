@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from borneflow.functions.dates import strict_date
+from borneflow.functions.dates import strict_date, utc_timestamp
 from borneflow.functions.geo import lon_lat
-from borneflow.functions.numbers import flag_is_true, installed_kw, power_kw
+from borneflow.functions.numbers import decimal_from_text, flag_is_true, installed_kw, power_kw
 from borneflow.functions.text import name_key, operator_key, strip_edges
 from borneflow.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
@@ -381,3 +381,43 @@ def energy_price_by_operator(latest: DataFrame) -> DataFrame:
             F.max("price").alias("max_price"),
         )
     )
+
+
+def station_table(latest: DataFrame) -> DataFrame:
+    """One row per station over the latest record of each point: name,
+    operator and commune of its most recently modified point (ties to the
+    smallest point id), mean position, equipment and first opening date.
+
+    Points without a station id are left out. Everything is one grouped
+    aggregate, combined before the shuffle.
+    """
+    changed = utc_timestamp("last_modified")
+    named = ["nom_station", "nom_operateur", "consolidated_commune"]
+    newest = F.struct(
+        changed.isNull().alias("undated"), (-F.unix_micros(changed)).alias("age"), "id_pdc_itinerance", *named
+    )
+    lon, lat = decimal_from_text("consolidated_longitude"), decimal_from_text("consolidated_latitude")
+    placed = (F.abs(lon) < float("inf")) & (F.abs(lat) < float("inf"))
+    points = latest.where(F.col("id_station_itinerance").isNotNull()).select(
+        "id_station_itinerance",
+        newest.alias("newest"),
+        F.when(placed, lon).alias("lon"),
+        F.when(placed, lat).alias("lat"),
+        installed_kw().alias("kw"),
+        flag_is_true("prise_type_combo_ccs").alias("ccs"),
+        strict_date("date_mise_en_service").alias("opened"),
+    )
+    stations = points.groupBy("id_station_itinerance").agg(
+        F.min("newest").alias("newest"),
+        F.avg("lon").alias("lon"),
+        F.avg("lat").alias("lat"),
+        F.count(F.lit(1)).alias("n_points"),
+        F.sum("kw").alias("total_kw"),
+        F.max("kw").alias("max_kw"),
+        F.max("ccs").alias("has_ccs"),
+        F.min("opened").alias("opened"),
+    )
+    return stations.select(
+        "id_station_itinerance", *[F.col(f"newest.{c}").alias(c) for c in named],
+        "lon", "lat", "n_points", "total_kw", "max_kw", "has_ccs", "opened",
+    )

@@ -527,6 +527,18 @@ def write_jdbc(spark, data_dir):
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in rows.schema.fields])
 
 
+def build_station_table(spark, data_dir):
+    """Replace the serving table of charging stations and read it back."""
+    from borneflow.sinks.jdbc import write_jdbc as write
+    from borneflow.sources.jdbc import scan_jdbc
+
+    url, props = serving_database(spark)
+    rows = A.station_table(V.latest_record_per_point(national(spark, data_dir)))
+    write(rows, url, "charging_stations", props)
+    back = scan_jdbc(spark, url, "charging_stations", props)
+    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in rows.schema.fields])
+
+
 # --------------------------------------------------------------- models
 
 
