@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from borneflow.functions.dates import strict_date, utc_timestamp
+from borneflow.functions.dates import strict_date, utc_date, utc_timestamp
 from borneflow.functions.geo import lon_lat
 from borneflow.functions.numbers import decimal_from_text, flag_is_true, installed_kw, power_kw
 from borneflow.functions.text import name_key, operator_key, strip_edges
@@ -348,6 +348,43 @@ def stale_points_by_operator(latest: DataFrame, as_of, max_age_days: int = 365)
     )
 
 
+def active_points_by_day(versions: DataFrame, changes: DataFrame, communes: DataFrame) -> DataFrame:
+    """Charging points in being at the end of each UTC day, per department,
+    and the difference to the day before (NULL on the first day).
+
+    The days run from the first delivery in ``changes`` to the last one.
+    ``versions`` is the history of the points with ``code_insee_commune``. A
+    version adds its point on the day it starts and takes it away on the day
+    the next one starts, so that sums of these steps give the counts, however
+    many versions a point has and however late they arrived."""
+    alive = versions.where(F.col("valid_from").isNotNull() & ~F.col("is_deleted")).select(
+        "code_insee_commune", "valid_from", "valid_to"
+    )
+    received = utc_date("received_at")
+    days = F.broadcast(changes.agg(F.min(received).alias("first"), F.max(received).alias("last")))
+
+    def step(at: str, change: int):
+        return F.struct(utc_date(at).alias("at"), F.lit(change).alias("step"))
+
+    steps = (
+        place_in_communes(alive, communes, ("code_insee", "code_departement"))
+        .select("code_departement", F.inline(F.array(step("valid_from", 1), step("valid_to", -1))))
+        .crossJoin(days)
+        .where(F.col("at") <= F.col("last"))
+        .groupBy("code_departement", F.greatest("at", "first").alias("day"))
+        .agg(F.sum("step").alias("_change"))
+    )
+    calendar = communes.select("code_departement").distinct().crossJoin(days).select(
+        "code_departement", "first", F.explode(F.sequence("first", "last")).alias("day")
+    )
+    change = F.coalesce("_change", F.lit(0))
+    so_far = Window.partitionBy("code_departement").orderBy("day")
+    return calendar.join(steps, ["code_departement", "day"], "left").select(
+        "day", "code_departement", F.sum(change).over(so_far).alias("n_active"),
+        F.when(F.col("day") > F.col("first"), change).alias("n_change"),
+    )
+
+
 def operator_power_capacity_by_department(state: DataFrame, communes: DataFrame) -> DataFrame:
     """Installed power per department and operator over the current state of
     the points. Unnamed operators form the NULL group; points matching no

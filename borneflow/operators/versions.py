@@ -160,10 +160,14 @@ def ranking_after_updates(state: DataFrame) -> DataFrame:
     )
 
 
-def point_history_versions(points: DataFrame, changes: DataFrame) -> DataFrame:
+def point_history_versions(
+    points: DataFrame,
+    changes: DataFrame,
+    values: tuple[str, ...] = ("nom_operateur", "puissance_nominale", "coordonneesXY"),
+) -> DataFrame:
     """Version history per point: its latest national record (if any) and
     each of its changes, numbered by ``last_modified`` (base first on ties,
-    then ``change_id``), with validity intervals.
+    then ``change_id``), with validity intervals and the given ``values``.
 
     Numbering uses ``sequence_within_key``, so a point with millions of
     changes is spread over many tasks, a day of its changes each.
@@ -173,7 +177,7 @@ def point_history_versions(points: DataFrame, changes: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("change_id"),
         utc_timestamp("last_modified").alias("valid_from"),
         F.lit(False).alias("is_deleted"),
-        "nom_operateur", "puissance_nominale", "coordonneesXY",
+        *values,
         F.lit(0).alias("_order"),
     )
     chg = (
@@ -184,7 +188,7 @@ def point_history_versions(points: DataFrame, changes: DataFrame) -> DataFrame:
             F.col("change_id").cast("long").alias("change_id"),
             F.col("last_modified").alias("valid_from"),
             F.coalesce(normalized_action() == "delete", F.lit(False)).alias("is_deleted"),
-            "nom_operateur", "puissance_nominale", "coordonneesXY",
+            *values,
             F.lit(1).alias("_order"),
         )
     )
@@ -198,9 +202,7 @@ def point_history_versions(points: DataFrame, changes: DataFrame) -> DataFrame:
         "valid_from",
         F.col("next_value").alias("valid_to"),
         "is_deleted",
-        "nom_operateur",
-        "puissance_nominale",
-        "coordonneesXY",
+        *values,
     )
 
 

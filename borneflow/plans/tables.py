@@ -22,7 +22,12 @@ from borneflow.operators import reports as R
 from borneflow.operators import versions as V
 from borneflow.schemas import NATIONAL_COLUMNS
 from borneflow.session import is_local, work_path
-from borneflow.sinks.files import replace_partitions, write_csv_folders, write_partitioned_parquet
+from borneflow.sinks.files import (
+    replace_partitions,
+    write_catalog_table as store_table,
+    write_csv_folders,
+    write_partitioned_parquet,
+)
 from borneflow.sources.files import read_table, scan_csv, scan_parquet
 
 # Run date used when a job needs a fixed one and none is configured.
@@ -335,6 +340,12 @@ def point_history_versions(spark, data_dir):
     return V.point_history_versions(national(spark, data_dir), changes(spark, data_dir))
 
 
+def active_points_by_day(spark, data_dir):
+    deliveries = changes(spark, data_dir)
+    versions = V.point_history_versions(national(spark, data_dir), deliveries, ("code_insee_commune",))
+    return A.active_points_by_day(versions, deliveries, communes(spark, data_dir))
+
+
 def daily_change_summary(spark, data_dir):
     return V.daily_change_summary(changes(spark, data_dir))
 
@@ -388,6 +399,12 @@ def fill_commune_from_nearest(spark, data_dir):
     return fill(national(spark, data_dir), communes(spark, data_dir))
 
 
+def repair_commune_codes(spark, data_dir):
+    from borneflow.operators.spatial import repair_commune_codes as repair
+
+    return repair(national(spark, data_dir), communes(spark, data_dir))
+
+
 def fast_charger_gap_by_commune(spark, data_dir):
     from borneflow.operators.spatial import fast_charger_gap_by_commune as gap
 
@@ -539,6 +556,16 @@ def build_station_table(spark, data_dir):
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in rows.schema.fields])
 
 
+def build_point_registry(spark, data_dir):
+    """Replace the catalog table ``charging_point_registry`` and read it back."""
+    from borneflow.operators.registry import point_registry
+
+    name = "charging_point_registry"
+    rows = point_registry(national(spark, data_dir), paris(spark, data_dir))
+    store_table(rows, name, work_path(spark, name), keys=())
+    return spark.table(name)
+
+
 # --------------------------------------------------------------- models
 
 
