@@ -111,20 +111,25 @@ class SentenceIndex:
         return found
 
     def licenses(self, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-        """Every complete ordered occurrence of a rule; longer rules take their sentences first."""
-        free, out = list(known), []
+        """Every complete ordered occurrence of a rule; longer rules take their
+        sentences first. Each rule passes over its sentences once."""
+        places: dict[str, list[int]] = {}
+        for k, (sentence, _, _) in enumerate(known):
+            places.setdefault(sentence, []).append(k)
+        used, out = set(), []
         for name, wanted in sorted(self.rules, key=lambda r: -len(r[1])):
+            ahead = [iter(places.get(w, ())) for w in wanted]
             while True:
-                places, at = [], 0
-                for w in wanted:
-                    at = next((k for k in range(at, len(free)) if free[k][0] == w), -1) + 1
-                    if not at:
+                hit, at = [], -1
+                for candidates in ahead:
+                    at = next((k for k in candidates if k > at and k not in used), None)
+                    if at is None:
                         break
-                    places.append(at - 1)
-                if len(places) < len(wanted):
+                    hit.append(at)
+                if len(hit) < len(wanted):
                     break
-                out.append((name, free[places[0]][1], free[places[-1]][2]))
-                free = [x for k, x in enumerate(free) if k not in set(places)]
+                used.update(hit)
+                out.append((name, known[hit[0]][1], known[hit[-1]][2]))
         return sorted(out, key=lambda x: (x[1], x[0]))
 
 
