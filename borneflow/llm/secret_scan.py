@@ -12,6 +12,8 @@ false-discovery control.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,27 +47,66 @@ PROSE_DIGITS = 0.03
 REJECT_RANDOM = 0.001
 DISCOVERY_RATE = 0.01
 LENGTH_CLASSES = (28, 40, 64, 128)
+# Matches whose starts are gathered together.
+BLOCK = 500
 # The histogram of -log p has this many cells per unit, up to the last cell.
 CELLS, LAST_CELL = 8, 800
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _starts(steps: Column) -> Column:
+    """Start of each match from ``steps`` (``gap`` before it and its
+    ``length``). Starts are gathered in blocks, as each addition to an array
+    copies it."""
+    none = F.array().cast("array<int>")
+
+    def block(end: Column, part: Column) -> Column:
+        return F.aggregate(
+            part,
+            F.struct(end.alias("end"), none.alias("starts")),
+            lambda a, x: F.struct(
+                (a["end"] + x["gap"] + x["length"]).alias("end"),
+                F.concat(a["starts"], F.array(a["end"] + x["gap"])).alias("starts"),
+            ),
+        )
+
+    return F.flatten(F.aggregate(
+        F.transform(F.sequence(F.lit(1), F.size(steps), F.lit(BLOCK)), lambda i: F.slice(steps, i, BLOCK)),
+        F.struct(F.lit(0).alias("end"), F.array().cast("array<array<int>>").alias("starts")),
+        lambda a, part: _once(
+            block(a["end"], part),
+            lambda r: F.struct(r["end"].alias("end"), F.concat(a["starts"], F.array(r["starts"])).alias("starts")),
+        ),
+    )["starts"])
+
+
 def _spans(text: Column, pattern: str, group: int = 0) -> Column:
     """Matches of ``pattern`` as structs (``at``, ``hit``, ``part``): start in
     code points, the whole match and the asked group. The text between the
     matches gives the starts."""
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else hits
-    begun = F.aggregate(
-        F.arrays_zip(gaps.alias("gap"), hits.alias("hit")),
-        F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts")),
-        lambda a, x: F.struct(
-            (a["end"] + x["gap"] + F.coalesce(F.length(x["hit"]), F.lit(0))).alias("end"),
-            F.concat(a["starts"], F.array(a["end"] + x["gap"])).alias("starts"),
-        ),
-    )["starts"]
-    zipped = F.arrays_zip(begun.alias("at"), hits.alias("hit"), parts.alias("part"))
-    return F.filter(zipped, lambda x: x["hit"].isNotNull())
+    found = {
+        "gaps": F.transform(F.split(text, pattern, -1), F.length),
+        "hits": F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+    }
+    if group:
+        found["parts"] = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+
+    def placed(m: Column) -> Column:
+        # There is one gap more than matches: the text after the last one.
+        steps = F.transform(
+            F.arrays_zip(m["gaps"].alias("gap"), m["hits"].alias("hit")),
+            lambda x: F.struct(x["gap"].alias("gap"), F.coalesce(F.length(x["hit"]), F.lit(0)).alias("length")),
+        )
+        zipped = F.arrays_zip(
+            _once(steps, _starts).alias("at"), m["hits"].alias("hit"), m["parts" if group else "hits"].alias("part")
+        )
+        return F.filter(zipped, lambda x: x["hit"].isNotNull())
+
+    return _once(F.struct(*[c.alias(name) for name, c in found.items()]), placed)
 
 
 def _span(kind: str, x: Column) -> Column:
@@ -102,7 +143,8 @@ def randomness(token: Column) -> Column:
     alphabet = F.lit(ENCODINGS[-1][1])
     for pattern, letters in reversed(ENCODINGS[:-1]):
         alphabet = F.when(token.rlike(pattern), F.lit(letters)).otherwise(alphabet)
-    body = F.regexp_replace(token, "=+$", "")
+    # Padding is six characters at most; a ruler of '=' is none.
+    body = F.regexp_replace(token, "={1,6}$", "")
     base = F.struct(
         alphabet.alias("alphabet"),
         F.length(alphabet).cast("double").alias("k"),
@@ -111,42 +153,66 @@ def randomness(token: Column) -> Column:
         body.alias("body"),
     )
 
-    def tests(b: Column) -> Column:
-        n = F.size(b["chars"]).cast("double")
-        k = b["k"]
-        same = F.aggregate(
-            F.array_distinct(b["chars"]),
-            F.lit(0.0),
-            lambda a, c: a + F.pow(n - F.length(F.replace(b["body"], c, F.lit(""))), F.lit(2.0)),
+    # Each step below computes its values once for the next.
+    def measured(b: Column) -> Column:
+        return F.struct(
+            F.size(b["chars"]).cast("double").alias("n"),
+            b["k"].alias("k"),
+            b["digits"].alias("digits"),
+            F.aggregate(
+                F.array_distinct(b["chars"]),
+                F.lit(0.0),
+                lambda a, c: a + F.pow(F.size(b["chars"]) - F.length(F.replace(b["body"], c, F.lit(""))), F.lit(2.0)),
+            ).alias("same"),
+            F.transform(b["chars"], lambda c: F.instr(b["alphabet"], c) - (b["k"] + 1) / 2).alias("values"),
         )
-        chi = (k / n * same - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
-        values = F.transform(b["chars"], lambda c: F.instr(b["alphabet"], c) - (k + 1) / 2)
-        pairs = F.arrays_zip(
-            F.slice(values, 1, F.size(values) - 1).alias("x"), F.slice(values, 2, F.size(values) - 1).alias("y")
+
+    def summed(b: Column) -> Column:
+        # Runs, and sums over neighbours, in one pass.
+        start = F.struct(*[F.lit(x).alias(c) for c, x in
+                           (("high", 0.0), ("turns", 0.0), ("power", 0.0), ("product", 0.0), ("last", 0.0))])
+        sums = F.aggregate(
+            b["values"],
+            start,
+            lambda a, v: F.struct(
+                (a["high"] + F.when(v > 0, 1.0).otherwise(0.0)).alias("high"),
+                (a["turns"] + F.when((a["last"] > 0) != (v > 0), 1.0).otherwise(0.0)).alias("turns"),
+                (a["power"] + v * v).alias("power"),
+                (a["product"] + a["last"] * v).alias("product"),
+                v.alias("last"),
+            ),
         )
-        high = F.aggregate(values, F.lit(0.0), lambda a, v: a + F.when(v > 0, 1.0).otherwise(0.0))
-        turns = F.aggregate(pairs, F.lit(1.0), lambda a, p: a + F.when((p["x"] > 0) != (p["y"] > 0), 1.0).otherwise(0.0))
-        mean = 2 * high * (n - high) / n + 1
+        return F.struct(b["n"].alias("n"), b["k"].alias("k"), b["digits"].alias("digits"), b["same"].alias("same"),
+                        # The first value is no turn.
+                        (b["values"][0] > 0).cast("double").alias("first"), sums.alias("sums"))
+
+    def scored(b: Column) -> Column:
+        n, k, same, sums = b["n"], b["k"], b["same"], b["sums"]
+        chi = (k / n * same - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
+        turns = sums["turns"] - b["first"] + 1
+        mean = 2 * sums["high"] * (n - sums["high"]) / n + 1
         runs = (turns - mean) / F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(0.1)))
-        power = F.aggregate(values, F.lit(0.0), lambda a, v: a + v * v)
-        serial = F.sqrt(n) * F.aggregate(pairs, F.lit(0.0), lambda a, p: a + p["x"] * p["y"]) / F.greatest(power, F.lit(0.1))
-        random = 3 * F.least(_upper_tail(chi), 2 * _upper_tail(F.abs(runs)), 2 * _upper_tail(F.abs(serial)))
+        serial = F.sqrt(n) * sums["product"] / F.greatest(sums["power"], F.lit(0.1))
         # Under prose, equal pairs are as frequent as its coincidence rate says, and digits are rare.
-        pair_count = n * (n - 1) / 2
         equal = (same - n) / 2
-        expected = PROSE_COINCIDENCE * pair_count
-        even = _upper_tail((expected - equal) / F.sqrt(expected + 0.004 * n * n * n / 4))
-        rare = PROSE_DIGITS * n
+        expected = PROSE_COINCIDENCE * n * (n - 1) / 2
+        even = (expected - equal) / F.sqrt(expected + 0.004 * n * n * n / 4)
         share = b["digits"] / n
         # Chernoff's bound for the number of digits.
         excess = n * (
             share * F.log(F.greatest(share, F.lit(1e-9)) / PROSE_DIGITS)
             + (1 - share) * F.log(F.greatest(1 - share, F.lit(1e-9)) / (1 - PROSE_DIGITS))
         )
-        digits = F.when(b["digits"] > rare, F.exp(-excess)).otherwise(1.0)
-        return F.struct(random.alias("random"), F.least(2 * F.least(even, digits), F.lit(1.0)).alias("prose"))
+        digits = F.when(share > PROSE_DIGITS, F.exp(-excess)).otherwise(1.0)
+        return F.struct(chi.alias("chi"), F.abs(runs).alias("runs"), F.abs(serial).alias("serial"),
+                        even.alias("even"), digits.alias("digits"))
+
+    def chances(z: Column) -> Column:
+        random = 3 * F.least(_upper_tail(z["chi"]), 2 * _upper_tail(z["runs"]), 2 * _upper_tail(z["serial"]))
+        prose = F.least(2 * F.least(_upper_tail(z["even"]), z["digits"]), F.lit(1.0))
+        return F.struct(random.alias("random"), prose.alias("prose"))
 
-    return F.transform(F.array(base), tests)[0]
+    return _once(_once(_once(_once(base, measured), summed), scored), chances)
 
 
 def _length_class(n: Column) -> Column:
@@ -192,15 +258,14 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     cells = F.array().cast("array<struct<start:int,end:int,class:int,cell:int,passes:boolean>>")
 
     def judged(x: Column) -> Column:
-        p = randomness(x["hit"])
         n = F.length(x["hit"])
-        return F.struct(
+        return _once(randomness(x["hit"]), lambda p: F.struct(
             x["at"].alias("start"),
             (x["at"] + n).alias("end"),
             _length_class(n).alias("class"),
             F.least(F.floor(-CELLS * F.log(F.greatest(p["prose"], F.lit(1e-60)))), F.lit(LAST_CELL)).cast("int").alias("cell"),
             (p["random"] >= REJECT_RANDOM).alias("passes"),
-        )
+        ))
 
     tokens = F.when(text.rlike(TOKEN), F.transform(_spans(text, TOKEN), judged)).otherwise(cells)
     scanned = stored(
