@@ -6,15 +6,19 @@ overlapping spans: numbers with unusual separators, spelled-out addresses.
 Gradient-boosted trees score each proposal by its format and the words around
 it, and a threshold calibrated on held-back rows selects those to redact.
 
-The trees learn from the corpus itself. On a bounded sample, proposals that a
-strict format confirms (a card's check digit, a dialling prefix, an address
-with a dot) are the positive rows, and other numbers and words with the same
-marks are the negative ones.
+The trees learn from the corpus itself, on a bounded sample. The plain formats
+need no trees, so positive rows are unusual spellings: confirmed spans written
+anew in their places, and invented ones put between the words of the texts.
+Negative rows are numbers and words with the same marks that are known to be
+something else, found in the texts or put there too: dates, decimals, book and
+order numbers, parts of longer codes. All other proposals stay unlabelled.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,8 +35,20 @@ KINDS = ("email", "ip", "card", "phone")
 # Proposals: numbers however they are grouped, and addresses with "at" and "dot" spelled out or hidden.
 NUMBER = re.compile(r"[+(]?[0-9](?:[\x20()./_-]{0,2}[0-9]){6,}")
 HIDDEN_EMAIL = re.compile(
-    r"[A-Za-z0-9._%+-]{2,64}\x20?(?:@|\(at\)|\[at\]|\{at\})\x20?[A-Za-z0-9-]+(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]+)*", re.I
+    r"[A-Za-z0-9._%+-]{2,64}\x20?(?:@|\(at\)|\[at\]|\{at\})\x20?[A-Za-z0-9-]+"
+    r"(?:(?:\.|\x20\.\x20|\x20?[(\[{]dot[)\]}]\x20?)[A-Za-z0-9-]+)*",
+    re.I,
 )
+AT = re.compile(r"(?i)@|[(\[{]at[)\]}]")
+DOT = re.compile(r"(?i)\.|[(\[{]dot[)\]}]")
+DATE = re.compile(
+    r"(?:19|20)[0-9]{2}([-/._ ]?)(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12][0-9]|3[01])(?![0-9])"
+    r"|(?:0?[1-9]|[12][0-9]|3[01])([-/._ ])(?:0?[1-9]|1[0-2])\2(?:19|20)[0-9]{2}(?![0-9])"
+)
+DECIMAL = re.compile(r"[0-9]+\.[0-9]+|[1-9][0-9]?(?:([ .])[0-9]{3})(?:\1[0-9]{3})+")
+YEARS = re.compile(r"(?:19|20)[0-9]{2}(?:[-/ ]{1,2}(?:19|20)[0-9]{2})+")
+# Words that say, right before a number, that it is something else.
+NAMED = re.compile(r"(?i)(?:\b(?:isbn|order|invoice|version|page|total|price|id|ref)\b[.:#]?|[#$€£])\x20?$")
 HINT = r"[0-9][^0-9A-Za-z]{0,2}[0-9]|\+[0-9]|@|(?i:[(\[{]at[)\]}])"
 CONTEXT = {
     "phone": re.compile(r"(?i)\b(?:phone|tel|mobile|call|fax|t[eé]l[eé]phone|telefon|tel[eé]fono|whatsapp)\b"),
@@ -40,6 +56,12 @@ CONTEXT = {
     "mail": re.compile(r"(?i)\b(?:e-?mail|contact|write|courriel|correo|kontakt)\b"),
     "other": re.compile(r"(?i)\b(?:isbn|order|invoice|version|page|total|price|id|no|nr|ref)\b"),
 }
+LABELS = {
+    "phone": ("phone ", "tel. ", "call ", "fax: "),
+    "card": ("card ", "visa ", "carte "),
+    "email": ("e-mail: ", "contact ", "write "),
+    "other": ("order ", "version ", "total ", "ref ", "id "),
+}
 WINDOW = 40
 SAMPLE_DOCS = 20_000
 SAMPLE_SPANS = 20_000
@@ -84,24 +106,163 @@ def span_features(text: str, span: Span) -> list[float]:
     kind, start, end = span
     hit = text[start:end]
     digits = _digits(hit)
-    groups = re.findall(r"[0-9]+", hit)
+    groups = re.findall(r"[0-9]+", hit) or [""]
+    labels = [x.strip() for x in DOT.split(AT.split(hit)[-1])] if kind == "address" else [""]
     around = text[max(0, start - WINDOW) : start] + " " + text[end : end + WINDOW]
     return [
         float(kind == "address"),
         float(len(digits)),
         float(len(groups)),
-        float(max(map(len, groups), default=0)),
+        float(max(map(len, groups))),
+        float(min(map(len, groups))),
+        float(len(groups[0])),
         float(hit[:1] == "+"),
+        float(digits[:1] == "0"),
         float("(" in hit),
         float(len(digits) >= 12 and _luhn(digits)),
-        float(len(set(digits))),
         float(len(hit) - len(digits)),
         float(hit.count(".")),
-        float(text[start - 1 : start].isalnum() or text[end : end + 1].isalnum()),
+        float(len(labels)),
+        float(len(labels) > 1 and labels[-1].isalpha() and len(labels[-1]) > 1),
+        float(bool(DATE.match(hit) or YEARS.fullmatch(hit))),
+        float(bool(DECIMAL.fullmatch(hit))),
+        float(_inside_code(text, span)),
         *(float(bool(p.search(around))) for p in CONTEXT.values()),
     ]
 
 
+def _inside_code(text: str, span: Span) -> bool:
+    return text[max(0, span[1] - 1) : span[1]].isalnum() or text[span[2] : span[2] + 1].isalnum()
+
+
+def _is_isbn(digits: str) -> bool:
+    return len(digits) == 13 and digits[:3] in ("978", "979") and sum(int(d) * (1 + i % 2 * 2) for i, d in enumerate(digits)) % 10 == 0
+
+
+def is_other(text: str, span: Span) -> bool:
+    """Whether a proposal is known to be no personal data."""
+    hit = text[span[1] : span[2]]
+    if span[0] == "address":
+        last = DOT.split(AT.split(hit)[-1])
+        return len(last) < 2 or not re.search("[A-Za-z]", last[-1])
+    digits = _digits(hit)
+    return bool(
+        _inside_code(text, span)
+        or len(digits) > 19
+        or (len(digits) > 15 and not _luhn(digits))
+        or DATE.match(hit)
+        or YEARS.fullmatch(hit)
+        or DECIMAL.fullmatch(hit)
+        or _is_isbn(digits)
+        or NAMED.search(text[max(0, span[1] - 12) : span[1]])
+    )
+
+
+def _grouped(digits: str, size: int, mark: str) -> str:
+    """Digits in groups of ``size``; the last may be longer by one."""
+    groups = []
+    while len(digits) >= size + 2:
+        groups.append(digits[:size])
+        digits = digits[size:]
+    return mark.join([*groups, digits])
+
+
+def _some_digits(draw: random.Random, n: int) -> str:
+    return "".join(draw.choices("0123456789", k=n))
+
+
+def unusual_spelling(kind: str, plain: str, draw: random.Random) -> str:
+    """An e-mail address, card or phone number as no plain format has it."""
+    if kind == "email":
+        user, host = plain.split("@")
+        left, right = draw.choice(("()", "[]", "{}"))
+        space = draw.choice(("", " "))
+        at, dot = (f"{space}{left}{word}{right}{space}" for word in ("at", "dot"))
+        at, dot = draw.choice(((at, dot), (at, dot), (at, "."), (" @ ", "."), ("@", dot)))
+        return user + at + host.replace(".", dot)
+    digits = _digits(plain)
+    if kind == "card":
+        return _grouped(digits, 4, draw.choice((".", "/", "_", "  ", "- ")))
+    size, mark = draw.choice((2, 3, 3, 4)), draw.choice(" -./")
+    local = digits[1 if digits[0] in "17" else 2 :]
+    return draw.choice((
+        f"({local[:3]}) {_grouped(local[3:], 3, draw.choice(' -.'))}",
+        f"({local[:3]}) {_grouped(local[3:], 3, draw.choice(' -.'))}",
+        _grouped(local, size, mark),
+        f"0{local[:2]}{draw.choice('/- ')}{_grouped(local[2:], size, draw.choice(' -'))}",
+        f"0{local[:2]}{draw.choice('/- ')}{local[2:]}",
+        _grouped("0" + local.lstrip("0"), size, mark),
+        f"00{digits[:2]} {_grouped(digits[2:], size, mark)}",
+        f"+{digits[:2]}/{_grouped(digits[2:], size, mark)}",
+        local,
+    ))
+
+
+def _invented(draw: random.Random, words: list[str]) -> tuple[str, str]:
+    """Kind and plain spelling of personal data that nobody has."""
+    kind = draw.choice(("email", "card", "phone", "phone"))
+    if kind == "email":
+        return kind, f"{draw.choice(words)}@{draw.choice(words)}.{draw.choice(('com', 'org', 'net', 'de', 'fr', 'es'))}"
+    if kind == "phone":
+        return kind, "+" + draw.choice("123456789") + _some_digits(draw, draw.randint(9, 11))
+    digits = draw.choice("3456") + _some_digits(draw, 14)
+    return kind, next(digits + c for c in "0123456789" if _luhn(digits + c))
+
+
+def _something_else(draw: random.Random, words: list[str]) -> str:
+    """A number, or words around an "at", that is no personal data."""
+    year, month, day = str(draw.randint(1950, 2049)), f"{draw.randint(1, 12):02}", f"{draw.randint(1, 28):02}"
+    mark, many = draw.choice("-/. "), _some_digits(draw, 19)
+    book = "978" + many[:9]
+    book = next(book + c for c in "0123456789" if _is_isbn(book + c))
+    long = many[: draw.randint(16, 19)]
+    return draw.choice((
+        mark.join((year, month, day)),
+        mark.join((day, month, year)),
+        f"{year}{month}{day}",
+        f"{year}-{month}-{day} {many[:2]}:{many[2:4]}",
+        f"{year}-{int(year) + draw.randint(1, 30)}",
+        f"{many[0]}.{many[1 : draw.randint(7, 12)]}",
+        f"{draw.randint(1, 99)}{mark if mark in ' .' else ' '}{many[:3]}{mark if mark in ' .' else ' '}{many[3:6]}",
+        draw.choice((book, f"{book[:3]}-{book[3]}-{book[4:6]}-{book[6:12]}-{book[12]}")),
+        many[: draw.randint(7, 12)],
+        many[: draw.randint(7, 12)],
+        long if not _luhn(long) else long[:-1] + str((int(long[-1]) + 1) % 10),
+        f"{draw.choice(words)}{draw.choice((' @ ', '@', ' (at) '))}{draw.choice(words)}",
+        f"{many[:2]} @ {many[2]}.{many[3:5]}",
+    ))
+
+
+def _written(text: str, start: int, end: int, new: str) -> tuple[str, Span] | None:
+    """The surroundings of a place with ``new`` written there, and the
+    proposal that holds it; None when there is none."""
+    before = text[max(0, start - WINDOW) : start]
+    piece = before + new + text[end : end + WINDOW]
+    at = len(before)
+    return next(((piece, s) for s in proposals(piece) if s[1] < at + len(new) and at < s[2]), None)
+
+
+def training_rows(text: str) -> list[tuple[int, float, list[float]]]:
+    """Place, label and features of the rows that a text gives."""
+    draw = random.Random(zlib.crc32(text.encode("utf-8", "replace")))
+    known = known_spans(text)
+    out = [(s[1], 0.0, span_features(text, s)) for s in proposals(text)[:20] if not _overlaps(s, known) and is_other(text, s)]
+    made = [(1.0, s[1], s[2], unusual_spelling(s[0], text[s[1] : s[2]], draw)) for s in known[:20] if s[0] != "ip"]
+    gaps = [m.start() + 1 for m in re.finditer(r"[^\W0-9] (?=[^\W0-9])", text[:20_000])]
+    words = re.findall(r"[A-Za-z]{2,12}", text[:2_000])
+    if gaps and words:
+        for y in (1.0, 0.0, 0.0):
+            at = draw.choice(gaps)
+            kind, plain = _invented(draw, words)
+            new = unusual_spelling(kind, plain, draw) if y else _something_else(draw, words)
+            name = draw.choice(LABELS[kind if y else "other"]) if draw.random() < 0.3 else ""
+            made.append((y, at, at + 1, f" {name}{new} "))
+    for y, start, end, new in made:
+        if hit := _written(text, start, end, new):
+            out.append((start, y, span_features(*hit)))
+    return out
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """Depth-two regression trees on the logistic loss. Each tree is (root
@@ -169,22 +330,18 @@ def _overlaps(span: Span, others: list[Span]) -> bool:
 
 
 def train_trees(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_spans: int = SAMPLE_SPANS) -> BoostedTrees:
-    """Fit the trees on the proposals of about ``sample_docs`` documents, all
-    if there are fewer, chosen by a hash of their id; ``sample_spans`` bounds
-    the proposals."""
+    """Fit the trees on about ``sample_docs`` documents, all if there are
+    fewer, chosen by a hash of their id; ``sample_spans`` bounds the rows."""
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                known = [s for s in known_spans(text) if s[0] != "ip"]
-                found = proposals(text)[:20]
-                rows += [(doc_id, s[1], float(_overlaps(s, known)), span_features(text, s)) for s in found]
+            pairs = zip(batch["doc_id"], batch["text"], strict=True)
+            rows = [(doc_id, *row) for doc_id, text in pairs for row in training_rows(text)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "y", "x"])
 
     share = min(1.0, sample_docs / max(docs.count(), 1))
     drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
-    chosen = drawn.where(F.col("text").rlike(HINT)).select("doc_id", "text")
+    chosen = drawn.where("text != ''").select("doc_id", "text")
     rows = chosen.mapInPandas(measured, "doc_id long, start int, y double, x array<double>")
     rows = rows.orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(sample_spans).toPandas()
     rows = rows.sort_values(["doc_id", "start"], kind="stable")
