@@ -281,6 +281,10 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-total))
 
 
+# Selects no proposal.
+NOTHING = BoostedTrees(0.0, (), 1.1)
+
+
 def _best_cut(x: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> tuple[int, float]:
     """The split with the largest gain of a Newton step on either side."""
     best = (0.0, 0, np.inf)
@@ -299,8 +303,8 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 40, rate: float = 0.3,
     """Fit on four fifths of the rows; on the rest, calibrate the lowest
     threshold that reaches ``precision``."""
     if len(np.unique(y)) < 2:
-        # Nothing to learn from: no proposal is selected.
-        return BoostedTrees(0.0, (), 1.1)
+        # Nothing to learn from.
+        return NOTHING
     held = np.arange(len(y)) % 5 == 4
     fx, fy = x[~held], y[~held]
     base = float(np.log((fy.sum() + 1) / (len(fy) - fy.sum() + 1)))
@@ -331,7 +335,8 @@ def _overlaps(span: Span, others: list[Span]) -> bool:
 
 def train_trees(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_spans: int = SAMPLE_SPANS) -> BoostedTrees:
     """Fit the trees on about ``sample_docs`` documents, all if there are
-    fewer, chosen by a hash of their id; ``sample_spans`` bounds the rows."""
+    fewer, chosen by a hash of their id; ``sample_spans`` bounds the rows.
+    Without any text, the trees select nothing."""
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -344,6 +349,8 @@ def train_trees(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_spans: i
     chosen = drawn.where("text != ''").select("doc_id", "text")
     rows = chosen.mapInPandas(measured, "doc_id long, start int, y double, x array<double>")
     rows = rows.orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(sample_spans).toPandas()
+    if rows.empty:
+        return NOTHING
     rows = rows.sort_values(["doc_id", "start"], kind="stable")
     return fit_trees(np.array(rows["x"].tolist(), dtype=float).reshape(len(rows), -1), rows["y"].to_numpy())
 
