@@ -5,14 +5,19 @@ hexadecimal strings. Beyond those, every long token is put to a battery of
 randomness tests for its inferred encoding: chi-squared uniformity over the
 alphabet, runs above and below the alphabet's middle, and serial correlation
 of neighbours. A token is reported when no test rejects randomness and when
-ordinary writing would hardly ever produce it; the level for "hardly ever" is
+ordinary writing would hardly ever produce it. What ordinary writing produces
+is counted on the shorter words of the whole corpus: which letters follow each
+other, and where case changes or digits begin. The level for "hardly ever" is
 set per length class over the whole corpus by Benjamini and Hochberg's
 false-discovery control.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +49,10 @@ ENCODINGS = (
 # Coincidence rate of letters in European prose, and the share of its long tokens' characters that are digits.
 PROSE_COINCIDENCE = 0.066
 PROSE_DIGITS = 0.03
+# Least chance of each kind of character to come next, and the share of letters that follow no habit: long names
+# join words in ways that short ones don't show.
+LEAST_CHANGE = 0.01
+FREE_LETTERS = 0.1
 REJECT_RANDOM = 0.001
 DISCOVERY_RATE = 0.01
 LENGTH_CLASSES = (28, 40, 64, 128)
@@ -136,10 +145,59 @@ def _upper_tail(z: Column) -> Column:
     return F.when(z >= 0, tail).otherwise(1 - tail)
 
 
-def randomness(token: Column) -> Column:
+SYMBOLS = "+/_=-"
+# Kinds of characters: lower case, upper case, digits, others.
+KINDS = "aA0-"
+
+
+@dataclass(frozen=True)
+class Writing:
+    """Log-likelihoods of the next character in ordinary writing.
+
+    ``letters`` has them for a letter after each letter (27 by 27; 0 stands
+    for anything else), ``kinds`` for a kind of character after two others,
+    with the choice among digits or symbols included."""
+
+    letters: tuple[float, ...]
+    kinds: tuple[float, ...]
+
+
+def learn_writing(docs: DataFrame, text_col: str = "text") -> Writing:
+    """Count what follows what in all words too short to be tested. The
+    driver gets one row per letter pair and three kinds."""
+    words = docs.select(F.explode(F.split(text_col, "[^A-Za-z0-9+/_=-]+")).alias("word"))
+    counted = words.where(F.length("word").between(3, MIN_TOKEN - 1)).groupBy("word").count()
+    three = counted.select("count", F.explode(F.expr("transform(sequence(1, length(word) - 2), i -> substring(word, i, 3))")).alias("three"))
+    kinds = "a" * 26 + "A" * 26 + "0" * 10 + "-" * len(SYMBOLS)
+    rows = three.groupBy(
+        F.translate("three", LOWER + UPPER + DIGITS + SYMBOLS, kinds).alias("kinds"),
+        F.translate(F.lower(F.substring("three", 2, 2)), DIGITS + SYMBOLS, "." * (10 + len(SYMBOLS))).alias("pair"),
+    ).agg(F.sum("count").alias("n")).collect()
+    pairs, changes = Counter(), Counter()
+    for r in rows:
+        pairs[r.pair] += r.n
+        changes[r.kinds] += r.n
+    letters = []
+    for a in "." + LOWER:
+        total = sum(pairs[a + b] for b in LOWER)
+        letters += [0.0, *(math.log((1 - FREE_LETTERS) * (pairs[a + b] + 0.5) / (total + 13) + FREE_LETTERS / 26) for b in LOWER)]
+    within = {"0": -math.log(10), "-": -math.log(len(SYMBOLS))}
+    after = []
+    for a in (x + y for x in KINDS for y in KINDS):
+        total = sum(changes[a + b] for b in KINDS)
+        after += [math.log((1 - 4 * LEAST_CHANGE) * (changes[a + b] + 1) / (total + 4) + LEAST_CHANGE) + within.get(b, 0.0) for b in KINDS]
+    return Writing(tuple(letters), tuple(after))
+
+
+def _numbers(values: tuple[float, ...]) -> Column:
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<double>")
+
+
+def randomness(token: Column, writing: Writing) -> Column:
     """The battery for one token: struct of ``random`` (smallest p-value of
     the three tests of randomness, times three) and ``prose`` (p-value of the
     token under ordinary writing)."""
+    next_letter, next_kind = _numbers(writing.letters), _numbers(writing.kinds)
     alphabet = F.lit(ENCODINGS[-1][1])
     for pattern, letters in reversed(ENCODINGS[:-1]):
         alphabet = F.when(token.rlike(pattern), F.lit(letters)).otherwise(alphabet)
@@ -165,6 +223,11 @@ def randomness(token: Column) -> Column:
                 lambda a, c: a + F.pow(F.size(b["chars"]) - F.length(F.replace(b["body"], c, F.lit(""))), F.lit(2.0)),
             ).alias("same"),
             F.transform(b["chars"], lambda c: F.instr(b["alphabet"], c) - (b["k"] + 1) / 2).alias("values"),
+            F.transform(b["chars"], lambda c: F.instr(F.lit(LOWER), F.lower(c))).alias("letters"),
+            F.transform(
+                b["chars"],
+                lambda c: F.when(c.between("a", "z"), 0).when(c.between("A", "Z"), 1).when(c.between("0", "9"), 2).otherwise(3),
+            ).alias("kinds"),
         )
 
     def summed(b: Column) -> Column:
@@ -182,7 +245,15 @@ def randomness(token: Column) -> Column:
                 v.alias("last"),
             ),
         )
-        return F.struct(b["n"].alias("n"), b["k"].alias("k"), b["digits"].alias("digits"), b["same"].alias("same"),
+        # The first two characters are given.
+        written = F.aggregate(
+            F.sequence(F.lit(2), F.size(b["letters"]) - 1),
+            F.lit(0.0),
+            lambda a, i: a
+            + F.get(next_letter, F.get(b["letters"], i - 1) * 27 + F.get(b["letters"], i))
+            + F.get(next_kind, F.get(b["kinds"], i - 2) * 16 + F.get(b["kinds"], i - 1) * 4 + F.get(b["kinds"], i)),
+        )
+        return F.struct(b["n"].alias("n"), b["k"].alias("k"), b["digits"].alias("digits"), b["same"].alias("same"), written.alias("written"),
                         # The first value is no turn.
                         (b["values"][0] > 0).cast("double").alias("first"), sums.alias("sums"))
 
@@ -204,12 +275,15 @@ def randomness(token: Column) -> Column:
             + (1 - share) * F.log(F.greatest(1 - share, F.lit(1e-9)) / (1 - PROSE_DIGITS))
         )
         digits = F.when(share > PROSE_DIGITS, F.exp(-excess)).otherwise(1.0)
+        # Writing reaches a likelihood ratio of r in favour of random characters with a chance of 1/r at most. The
+        # encoding was chosen to fit, so each counts as one try.
+        ratio = F.least(len(ENCODINGS) * F.exp(b["written"] + (n - 2) * F.log(k)), F.lit(1.0))
         return F.struct(chi.alias("chi"), F.abs(runs).alias("runs"), F.abs(serial).alias("serial"),
-                        even.alias("even"), digits.alias("digits"))
+                        even.alias("even"), digits.alias("digits"), ratio.alias("ratio"))
 
     def chances(z: Column) -> Column:
         random = 3 * F.least(_upper_tail(z["chi"]), 2 * _upper_tail(z["runs"]), 2 * _upper_tail(z["serial"]))
-        prose = F.least(2 * F.least(_upper_tail(z["even"]), z["digits"]), F.lit(1.0))
+        prose = F.least(3 * F.least(_upper_tail(z["even"]), z["digits"], z["ratio"]), F.lit(1.0))
         return F.struct(random.alias("random"), prose.alias("prose"))
 
     return _once(_once(_once(_once(base, measured), summed), scored), chances)
@@ -252,6 +326,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     text = whole_text(text_col)
     known = _known(text)
+    writing = learn_writing(docs, text_col)
     # Spans of equal start keep the order of the formats above.
     rank = {"assign": 0, "access": 1, "hex": 2, "random": 3}
     order = F.create_map(*[F.lit(x) for kv in rank.items() for x in kv])
@@ -259,7 +334,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def judged(x: Column) -> Column:
         n = F.length(x["hit"])
-        return _once(randomness(x["hit"]), lambda p: F.struct(
+        return _once(randomness(x["hit"], writing), lambda p: F.struct(
             x["at"].alias("start"),
             (x["at"] + n).alias("end"),
             _length_class(n).alias("class"),
