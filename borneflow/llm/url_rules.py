@@ -27,9 +27,10 @@ DEFAULT_RULES = (
 )
 # Query parameters that name the visitor's way to a page, not the page.
 TRACKING = r"(?<=[?&])(utm_[a-z]+|gclid|fbclid|ref)=[^&#]*&?"
-REFRESH = r"""(?is)<meta\s[^>]*http-equiv\s*=\s*["']?refresh["']?[^>]*url\s*=\s*["']?([^"'>\s]+)"""
+REFRESH_TAG = r"""(?is)<meta\s[^>]*http-equiv\s*=\s*["']?refresh["']?[^>]*>"""
+REFRESH_URL = r"""(?is)[;,"'\s]url\s*=\s*["']?([^"'>\s]+)"""
 CANONICAL_TAG = r"""(?is)<link\s[^>]*rel\s*=\s*["']?canonical["']?[^>]*>"""
-HREF = r"""(?is)href\s*=\s*["']?([^"'>\s]+)"""
+HREF = r"""(?is)\shref\s*=\s*["']?([^"'>\s]+)"""
 
 
 def _after_scheme(url: Column) -> Column:
@@ -68,30 +69,48 @@ def address(url: Column) -> Column:
     return F.concat(url_host(url), path, F.regexp_replace(query, "[?&]$", ""))
 
 
-def _absolute(link: Column, base: Column) -> Column:
-    """Resolve links that start with a scheme, ``//`` or ``/``; others are NULL."""
-    return (
-        F.when(link.contains("://"), link)
+def _without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` steps taken."""
+    none = F.array().cast("array<string>")
+    steps = F.aggregate(
+        F.split(F.substring(path, 2, 1 << 30), "/"),
+        none,
+        lambda a, x: F.when(x == "..", F.slice(a, 1, F.greatest(F.size(a) - 1, F.lit(0)))).when(x == ".", a).otherwise(F.concat(a, F.array(x))),
+    )
+    # A path that ends in such a step names a folder.
+    folder = F.when(path.rlike(r"/\.\.?$") & (F.size(steps) > 0), "/").otherwise("")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.lit("/"), F.array_join(steps, "/"), folder)).otherwise(path)
+
+
+def resolve(link: Column, base: Column) -> Column:
+    """The full address that a link on the page ``base`` leads to; NULL for
+    empty links, places within the page and schemes without a host."""
+    site = F.concat(F.lit("http://"), url_host(base))
+    folder = F.regexp_replace(url_path(base), "[^/]*$", "")
+    full = (
+        F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.rlike("^([A-Za-z][A-Za-z0-9+.-]*:|#|$)"), None)
         .when(link.startswith("//"), F.concat(F.lit("http:"), link))
-        .when(link.startswith("/"), F.concat(F.lit("http://"), url_host(base), link))
+        .when(link.startswith("/"), F.concat(site, link))
+        .when(link.startswith("?"), F.concat(site, url_path(base), link))
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), link))
     )
+    rest = F.regexp_extract(_after_scheme(full), r"^[^?#]*(.*)$", 1)
+    return F.when(full.isNotNull(), F.concat(F.lit("http://"), url_host(full), _without_dots(url_path(full)), rest))
 
 
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Edges ``src``, ``dst`` between the addresses of pages and the targets
-    of their refresh redirects and canonical links."""
+    """Full addresses ``from_url``, ``to_url`` of pages and the targets of
+    their refresh redirects and canonical links."""
     url, html = F.col(url_col), F.col(html_col)
     targets = F.array(
-        F.regexp_extract(html, REFRESH, 1),
+        F.regexp_extract(F.regexp_extract(html, REFRESH_TAG, 0), REFRESH_URL, 1),
         F.regexp_extract(F.regexp_extract(html, CANONICAL_TAG, 0), HREF, 1),
     )
     tagged = pages.where(url.contains("://") & html.rlike(r"(?i)http-equiv\s*=\s*.?refresh|rel\s*=\s*.?canonical"))
-    links = tagged.select(url.alias("from"), F.explode(targets).alias("link"))
-    return (
-        links.select(address(F.col("from")).alias("src"), address(_absolute(F.col("link"), F.col("from"))).alias("dst"))
-        .where("src != '' and dst != '' and src != dst")
-        .distinct()
-    )
+    links = tagged.select(url.alias("from_url"), F.explode(targets).alias("link")).where("link != ''")
+    link = F.replace("link", F.lit("&amp;"), F.lit("&"))
+    return links.select("from_url", resolve(link, F.col("from_url")).alias("to_url"))
 
 
 def judge_urls(
@@ -114,11 +133,18 @@ def judge_urls(
     table gives no rows.
     """
     url = F.col(url_col)
-    edges = page_links(pages, url_col, html_col)
+    links = page_links(pages, url_col, html_col)
     if redirects is not None:
-        seen = redirects.select(address(F.col("from_url")).alias("src"), address(F.col("to_url")).alias("dst"))
-        edges = edges.unionByName(seen.where("src != '' and dst != ''")).distinct()
-    edges = stored(edges, "redirects")
+        links = links.unionByName(redirects.select("from_url", resolve(F.col("to_url"), F.col("from_url")).alias("to_url")))
+
+    def end(name: str) -> Column:
+        # Rules see the full address: its name has lost the final slash.
+        full = F.col(name)
+        return F.struct(address(full).alias("node"), matching_rule(url_host(full), url_path(full), rules)["verdict"].alias("verdict"))
+
+    ends = links.select(end("from_url").alias("src"), end("to_url").alias("dst"))
+    ends = stored(ends.where("src.node != '' and dst.node != ''").distinct(), "redirects")
+    edges = ends.select(F.col("src.node").alias("src"), F.col("dst.node").alias("dst")).where("src != dst").distinct()
     own = pages.select(
         F.col(id_col).alias("page_id"),
         url_host(url).alias("host"),
@@ -128,7 +154,7 @@ def judge_urls(
     # Addresses that no link joins still meet their spellings (scheme, fragment, tracking).
     linked = connected_components(edges)
     named = own.where("own is not null and node != ''").select("node", "own.verdict")
-    targets = linked.select("node", matching_rule(url_host(F.concat(F.lit("x://"), "node")), url_path(F.concat(F.lit("x://"), "node")), rules)["verdict"].alias("verdict")).where("verdict is not null")
+    targets = ends.select(F.explode(F.array("src", "dst")).alias("end")).select("end.node", "end.verdict").where("verdict is not null")
     votes = named.unionByName(targets).distinct().join(linked, "node", "left")
     group = F.coalesce("component", "node")
     # "allow" sorts before "block": the smallest verdict is the one that holds.
