@@ -3,19 +3,25 @@
 Texts are cut into normalised sentences. Sentences known from licence texts
 and notices get identifiers, and a rule recognises a licence when its
 identifiers occur in order. Words between them (names, years, other
-sentences) don't matter; wrapped lines and comment marks are ignored.
+sentences) don't matter; wrapped lines and comment marks are ignored. A known
+sentence may hold gaps for names, and have several wordings. Notices and SPDX
+lines name their licence by themselves.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Identifier: sentence as licence texts and notices have it.
+_GNU = (
+    "* is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License as "
+    "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+)
+# Identifier: sentence as licence texts and notices have it. "*" stands for up to GAP words, such as a name.
 SENTENCES = {
     "mit-notice": "Released under the MIT License.",
     "mit-notice-licensed": "Licensed under the MIT License.",
@@ -48,7 +54,93 @@ SENTENCES = {
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
     "cc0-notice": "To the extent possible under law, the author has waived all copyright and related or neighboring "
     "rights to this work.",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement:",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+    "and to alter it and redistribute it freely, subject to the following restrictions:",
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "gpl2-only-grant": "* is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+    "Public License version 2 as published by the Free Software Foundation.",
+    "lgpl2-grant": _GNU.format("Library", "2"),
+    "lgpl21-grant": _GNU.format("Lesser", "2.1"),
+    "lgpl3-grant": _GNU.format("Lesser", "3"),
+    "agpl3-grant": _GNU.format("Affero", "3"),
+}
+# More wordings of the same sentences.
+WORDINGS = (
+    ("bsd-endorse", "Neither the name of * nor the names of * contributors may be used to endorse or promote products derived "
+     "from this software without specific prior written permission."),
+    ("bsd-endorse", "Neither the name of * may be used to endorse or promote products derived from this software without "
+     "specific prior written permission."),
+    ("bsd-endorse", "The name of * may not be used to endorse or promote products derived from this software without specific "
+     "prior written permission."),
+    ("isc-grant", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("gpl-grant", _GNU.replace("{} ", "").format("3")),
+    ("gpl2-grant", _GNU.replace("{} ", "").format("2")),
+)
+# SPDX identifier: names that notices use, without "the" and "License" around them.
+NAMES = {
+    "MIT": ("MIT", "Expat"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0", "Apache-2.0"),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0", "MPL-2.0"),
+    "ISC": ("ISC",),
+    "Unlicense": ("Unlicense",),
+    "Zlib": ("zlib",),
+    "0BSD": ("0BSD", "BSD Zero Clause"),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD", "BSD-2-Clause"),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "BSD-3-Clause"),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "Boost Software License 1.0"),
+    "EPL-1.0": ("Eclipse Public License v1.0", "Eclipse Public License 1.0", "Eclipse Public License, Version 1.0"),
+    "EPL-2.0": ("Eclipse Public License v2.0", "Eclipse Public License v. 2.0", "Eclipse Public License 2.0", "Eclipse Public License, Version 2.0"),
+    **{
+        f"{short}-{version}-only": tuple(
+            f"{name}{link}{v}" for name in (f"GNU {long}", f"GNU {short}", short) for link in (" version ", ", version ", " v", " ")
+            for v in {version, version.removesuffix(".0")}
+        )
+        for short, long, versions in (
+            ("GPL", "General Public License", ("2.0", "3.0")),
+            ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+            ("AGPL", "Affero General Public License", ("3.0",)),
+        )
+        for version in versions
+    },
+    "CC0-1.0": ("CC0 1.0", "CC0"),
+    **{
+        f"CC-{short}-4.0": (f"CC {short} 4.0", f"CC-{short}-4.0", f"Creative Commons {long} 4.0 International", f"Creative Commons {long} 4.0")
+        for short, long in (
+            ("BY", "Attribution"),
+            ("BY-SA", "Attribution-ShareAlike"),
+            ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-ND", "Attribution-NoDerivatives"),
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        )
+    },
 }
+THINGS = ("file", "project", "software", "work", "program", "library", "code", "source code", "package")
+SUBJECTS = tuple(f"{a} {b} is" for a in ("this", "the") for b in THINGS)
+VERBS = ("licensed", "released", "distributed", "available", "made available", "published", "provided")
+# First lines of whole licence texts.
+TITLES = (
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("GPL-2.0-only", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0-only", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1-only", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0-only", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0-only", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+)
+# A sentence with this mark before an identifier names that licence by itself.
+NAMED = "names "
+SPDX = re.compile(r"(?i)SPDX-License-Identifier:[\x20\t]*([A-Za-z0-9.+()\x20-]+)")
+GAP = 12
 # SPDX identifier and its sentences in order. A rule that another match covers is not reported.
 RULES = (
     ("MIT", ("mit-notice",)),
@@ -59,6 +151,17 @@ RULES = (
     ("GPL-3.0-only", ("gpl3-notice",)),
     ("GPL-3.0-or-later", ("gpl-grant",)),
     ("GPL-2.0-or-later", ("gpl2-grant",)),
+    ("GPL-2.0-only", ("gpl2-only-grant",)),
+    ("LGPL-2.0-or-later", ("lgpl2-grant",)),
+    ("LGPL-2.1-or-later", ("lgpl21-grant",)),
+    ("LGPL-3.0-or-later", ("lgpl3-grant",)),
+    ("AGPL-3.0-or-later", ("agpl3-grant",)),
+    ("MPL-2.0", ("mpl2-notice",)),
+    ("ISC", ("isc-grant",)),
+    ("0BSD", ("0bsd-grant",)),
+    ("Unlicense", ("unlicense",)),
+    ("Zlib", ("zlib-grant",)),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorse")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
@@ -67,7 +170,7 @@ RULES = (
     ("CC0-1.0", ("cc0-notice",)),
 )
 # Every known sentence holds one of these words.
-HINT = r"(?i)licen[sc]ed?\b|permi(?:ssion|tted)|copyright|redistribut"
+HINT = r"(?i)licen[sc]ed?\b|permi(?:ssion|tted)|copyright|redistribut|unencumbered|advertising materials|(?:released|distributed|available|published|provided)\s+under"
 
 SCHEMA = "doc_id long, licenses array<string>, spans array<struct<license:string,start:int,end:int>>, n_known_sentences int"
 _WORD = re.compile(r"[^\W_]+(?:[.+-][^\W_]+)*")
@@ -79,13 +182,38 @@ def _words(sentence: str) -> tuple[str, ...]:
     return tuple(w.lower() for w in _WORD.findall(sentence))
 
 
+def notices() -> Iterator[tuple[str, str]]:
+    """Sentences that name a licence, each with its identifier."""
+    for license_id, title in TITLES:
+        yield NAMED + license_id, title
+    for license_id, names in NAMES.items():
+        for name in names:
+            for opening in (f"{v} under {t}" for v in VERBS for t in ("", "the ", "the terms of the ", "a ")):
+                yield NAMED + license_id, opening + name
+                yield NAMED + license_id, f"{opening}{name} License"
+
+
+SPDX_IDS = {x.lower(): x for x in (*NAMES, *(name for name, _ in RULES))}
+
+
 class SentenceIndex:
     """Finds known sentences and rules in texts."""
 
-    def __init__(self, sentences: dict[str, str], rules: tuple[tuple[str, tuple[str, ...]], ...]):
-        self.ids = {_words(s): name for name, s in sentences.items()}
-        # A sentence may hold breaks of its own, so beginnings of known sentences are kept to be continued.
-        self.begun = {w[:n] for w in self.ids for n in range(1, len(w))}
+    def __init__(self, sentences: dict[str, str], rules: tuple[tuple[str, tuple[str, ...]], ...], more: Iterable[tuple[str, str]] = ()):
+        # A tree of words; None leads to the identifier of the sentence that ends there, "*" over a gap.
+        self.tree: dict = {}
+        for name, sentence in (*sentences.items(), *more):
+            node = self.tree
+            for word in re.findall(r"\*|[^*]+", sentence):
+                for w in ("*",) if word == "*" else _words(word):
+                    node = node.setdefault(w, {})
+            node.setdefault(None, name)
+        # Notices may start with what they are about; the rest of the tree is shared.
+        for subject in SUBJECTS:
+            node = self.tree
+            for w in _words(subject):
+                node = node.setdefault(w, {})
+            node.update({w: self.tree[w] for w, *_ in map(_words, VERBS) if w in self.tree and w not in node})
         self.rules = rules
 
     def sentences(self, text: str) -> list[tuple[str, int, int]]:
@@ -98,17 +226,35 @@ class SentenceIndex:
             at = stop
         found, i = [], 0
         while i < len(pieces):
-            words, hit = (), None
+            hit = None
+            # Places in the tree, each with the words that a gap before it may still take.
+            places = [(self.tree, 0)]
             for j in range(i, len(pieces)):
-                words += pieces[j][0]
-                if words in self.ids:
-                    hit = (j, self.ids[words])
-                if words not in self.begun:
+                for word in pieces[j][0]:
+                    after = []
+                    for node, gap in places:
+                        if "*" in node:
+                            after.append((node["*"], GAP - 1))
+                        if word in node:
+                            after.append((node[word], 0))
+                        if gap:
+                            after.append((node, gap - 1))
+                    places = after
+                    if not places:
+                        break
+                if name := next((node[None] for node, _ in places if None in node), None):
+                    hit = (j, name)
+                if not places:
                     break
             if hit:
                 found.append((hit[1], pieces[i][1], pieces[hit[0]][2]))
             i = hit[0] + 1 if hit else i + 1
-        return found
+        for m in SPDX.finditer(text):
+            # What follows "WITH" is an exception, not a licence.
+            ids = re.sub(r"(?i)\bwith\s+\S+", " ", m[1])
+            parts = re.split(r"(?i)\s+(?:and|or)\s+", ids.replace("(", " ").replace(")", " "))
+            found += [(NAMED + SPDX_IDS.get(w[0].lower(), w[0]), m.start(), m.end(1)) for w in map(str.split, parts) if w]
+        return sorted(found, key=lambda x: x[1])
 
     def licenses(self, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
         """Every complete ordered occurrence of a rule; longer rules take their
@@ -116,7 +262,7 @@ class SentenceIndex:
         places: dict[str, list[int]] = {}
         for k, (sentence, _, _) in enumerate(known):
             places.setdefault(sentence, []).append(k)
-        used, out = set(), []
+        used, out = set(), [(s.removeprefix(NAMED), a, b) for s, a, b in known if s.startswith(NAMED)]
         for name, wanted in sorted(self.rules, key=lambda r: -len(r[1])):
             ahead = [iter(places.get(w, ())) for w in wanted]
             while True:
@@ -143,7 +289,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = SentenceIndex(SENTENCES, RULES)
+        index = SentenceIndex(SENTENCES, RULES, (*WORDINGS, *notices()))
         for batch in batches:
             known = [index.sentences(t) if t else [] for t in batch["text"]]
             spans = [index.licenses(k) for k in known]
