@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +42,15 @@ def small_arrays(df: DataFrame, array: str, max_items: int = 5_000_000) -> DataF
 
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def text_slices(texts: list[bytes] | list[str], size: int = 2_000_000) -> Iterator[slice]:
+    """Stretches of texts of bounded total length; a longer text stands alone."""
+    start = total = 0
+    for i, text in enumerate(texts):
+        if i > start and total + len(text) > size:
+            yield slice(start, i)
+            start, total = i, 0
+        total += len(text)
+    if start < len(texts):
+        yield slice(start, len(texts))
