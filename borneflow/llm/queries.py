@@ -11,6 +11,7 @@ from borneflow.llm.license_scan import scan_licenses
 from borneflow.llm.line_quality import judge_quality, train_line_field
 from borneflow.llm.near_dedup import near_duplicates
 from borneflow.llm.packing import pack_documents
+from borneflow.llm.page_text import extract_text, learn_costs
 from borneflow.llm.personal_data import find_personal_data, train_trees
 from borneflow.llm.repeated_text import remove_repeated_text
 from borneflow.llm.secret_scan import scan_secrets
@@ -94,3 +95,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_text(pages, learn_costs(pages))
