@@ -13,6 +13,7 @@ from borneflow.llm.near_dedup import near_duplicates
 from borneflow.llm.packing import pack_documents
 from borneflow.llm.page_text import extract_text, learn_costs
 from borneflow.llm.personal_data import find_personal_data, train_trees
+from borneflow.llm.phrase_mining import mine_phrases
 from borneflow.llm.repeated_text import remove_repeated_text
 from borneflow.llm.secret_scan import scan_secrets
 from borneflow.llm.source_mix import mix_sources
@@ -101,3 +102,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = read_table(spark, data_dir, "pages")
     return extract_text(pages, learn_costs(pages))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return mine_phrases(read_table(spark, data_dir, "documents"))
