@@ -531,6 +531,31 @@ def rerun_after_stop(spark, data_dir, cfg=None):
     return read_silver(spark, cfg)
 
 
+def run_incremental_layers(spark, data_dir, deliveries_per_run=15):
+    """The layers built without changes, then refreshed from the national
+    deliveries until none is left: the silver table afterwards."""
+    from borneflow.plans import upkeep
+    from borneflow.plans.layers import read_silver
+
+    cfg, delivered = run_config(spark, data_dir), changes(spark, data_dir)
+    upkeep.build_current_layers(spark, cfg, delivered.limit(0))
+    while upkeep.refresh_national(spark, cfg, delivered, deliveries_per_run):
+        pass
+    return read_silver(spark, cfg)
+
+
+def refresh_paris_slice(spark, data_dir, deliveries_per_run=15):
+    """As ``run_incremental_layers`` for the deliveries of the Paris feed."""
+    from borneflow.plans import upkeep
+    from borneflow.plans.layers import read_silver
+
+    cfg, delivered = run_config(spark, data_dir), read_table(spark, data_dir, "paris_updates")
+    _layers(spark, cfg, ["staging", "bronze_national", "bronze_paris", "silver", "gold_ranking"])
+    while upkeep.refresh_paris(spark, cfg, delivered, deliveries_per_run):
+        pass
+    return read_silver(spark, cfg)
+
+
 def write_jdbc(spark, data_dir):
     """The Paris feed written twice to a serving table and read back."""
     from borneflow.sinks.jdbc import write_jdbc as write
