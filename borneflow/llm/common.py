@@ -44,6 +44,16 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores added until no column of ``df`` has them."""
+    taken, out = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        out.append(name)
+    return out
+
+
 def text_slices(texts: list[bytes] | list[str], size: int = 2_000_000) -> Iterator[slice]:
     """Stretches of texts of bounded total length; a longer text stands alone."""
     start = total = 0

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from borneflow.llm.common import SPACE_RUN, shuffle_tasks, stored, whole_text
+from borneflow.llm.common import SPACE_RUN, free_names, shuffle_tasks, stored, whole_text
 from borneflow.session import bounded_broadcast
 
 FAN_IN = 8
@@ -82,14 +82,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that ``exact_duplicates`` keeps, with all their columns."""
+    own_id, own_sha = free_names(docs, "_id", "_sha")
     found = stored(exact_duplicates(docs, id_col, text_col), "exact-duplicates")
-    gone = found.where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).distinct()
-    same = (F.col(id_col).eqNullSafe(F.col("_id"))) & (F.sha2(_normalised(text_col), 256) == F.col("_sha"))
+    keys = F.col("doc_id").alias(own_id), F.col("text_sha256").alias(own_sha)
+    gone = found.where(~F.col("kept")).select(*keys).distinct()
+    same = (F.col(id_col).eqNullSafe(F.col(own_id))) & (F.sha2(_normalised(text_col), 256) == F.col(own_sha))
     kept = docs.join(bounded_broadcast(gone), same, "left_anti")
     # A kept row may have a twin with its own id and text; the join above took both.
-    twins = found.where(F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    twins = stored(twins.join(gone, (twins._id.eqNullSafe(gone._id)) & (twins._sha == gone._sha), "left_semi"), "twins")
+    twins = found.where(F.col("kept")).select(*keys)
+    twins = stored(twins.join(gone, (twins[own_id].eqNullSafe(gone[own_id])) & (twins[own_sha] == gone[own_sha]), "left_semi"), "twins")
     if twins.isEmpty():
         return kept
-    one_each = docs.join(bounded_broadcast(twins), same).dropDuplicates(["_id", "_sha"]).drop("_id", "_sha")
+    one_each = docs.join(bounded_broadcast(twins), same).dropDuplicates([own_id, own_sha]).drop(own_id, own_sha)
     return kept.unionByName(one_each)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from borneflow.llm.bag_minhash import signatures
-from borneflow.llm.common import SPACE_RUN, stored, whole_text
+from borneflow.llm.common import SPACE_RUN, free_names, stored, whole_text
 from borneflow.llm.hashing import mix, shingle_hashes
 from borneflow.operators.graph import connected_components
 from borneflow.session import bounded_broadcast
@@ -108,9 +108,10 @@ def _block_links(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _texts(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The text of each node, read from the document that stands for it."""
-    wanted = bounded_broadcast(nodes.select(F.col("doc_id").alias("_id"), F.col("node").alias("_node")))
-    found = docs.join(wanted, F.col(id_col).eqNullSafe(F.col("_id"))).where(words_digest(text_col) == F.col("_node"))
-    return found.select(F.col("_node").alias("node"), F.col(text_col).alias("text")).dropDuplicates(["node"])
+    own_id, own_node = free_names(docs, "_id", "_node")
+    wanted = bounded_broadcast(nodes.select(F.col("doc_id").alias(own_id), F.col("node").alias(own_node)))
+    found = docs.join(wanted, F.col(id_col).eqNullSafe(F.col(own_id))).where(words_digest(text_col) == F.col(own_node))
+    return found.select(F.col(own_node).alias("node"), F.col(text_col).alias("text")).dropDuplicates(["node"])
 
 
 def _stray_links(shared: DataFrame, labels: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -195,7 +196,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that ``near_duplicates`` keeps, with all their columns."""
-    gone = near_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("words_md5").alias("_node"))
-    gone = stored(gone.distinct(), "near-duplicates")
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (words_digest(text_col) == F.col("_node"))
+    own_id, own_node = free_names(docs, "_id", "_node")
+    gone = near_duplicates(docs, id_col, text_col).where(~F.col("kept"))
+    gone = stored(gone.select(F.col("doc_id").alias(own_id), F.col("words_md5").alias(own_node)).distinct(), "near-duplicates")
+    same = F.col(id_col).eqNullSafe(F.col(own_id)) & (words_digest(text_col) == F.col(own_node))
     return docs.join(bounded_broadcast(gone), same, "left_anti")

@@ -24,17 +24,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from borneflow.llm.common import small_arrays, stored, whole_text
+from borneflow.llm.common import small_arrays, stored, text_slices, whole_text
 from borneflow.llm.hashing import window_hashes
 
 LENGTH = 200
 ANCHOR = 32
 REACH = LENGTH - ANCHOR
 # Texts are laid end to end in buffers of this size; longer ones are cut with overlap.
-BUFFER = 1 << 20
+BUFFER = 1 << 18
 POSITION_BITS = np.uint64(22)
 # Occurrences of anchors that one task compares, and of one anchor.
-TASK_ROWS = 40_000
+TASK_ROWS = 20_000
 HOT_ROWS = 40_000
 
 SPANS = "key long, check long, start int, end int"
@@ -94,8 +94,8 @@ def repeated_windows(spans: list[bytes], before: np.ndarray) -> tuple[np.ndarray
     ahead = sizes - before
     text = np.frombuffer(b"".join(spans), dtype=np.uint8)
     anchor = np.cumsum(sizes) - sizes + before
-    reach = np.arange(LENGTH)
-    right = np.where(reach < ahead[:, None], text[np.minimum(anchor[:, None] + reach, len(text) - 1)], 0).astype(np.uint8)
+    right = np.lib.stride_tricks.sliding_window_view(np.append(text, np.zeros(LENGTH, dtype=np.uint8)), LENGTH)[anchor]
+    right[np.arange(LENGTH) >= ahead[:, None]] = 0
     # Of equal rows the shorter ones come first, so that they don't part longer ones.
     order = np.argsort(ahead, kind="stable")
     order = order[np.argsort(np.ascontiguousarray(right[order]).view(f"S{LENGTH}").ravel(), kind="stable")]
@@ -144,8 +144,15 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     return _runs(rows[["key", "check"]].iloc[row], rows["start"].to_numpy()[row] + before[row] - distance)
 
 
-def _all_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sliced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, with a bounded length of text at a time."""
     for batch in batches:
+        for part in text_slices(batch["text"].tolist()):
+            yield batch.iloc[part]
+
+
+def _all_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in _sliced(batches):
         keys = batch["key"].to_numpy()
         for text, _, _, at, value in anchors([t.encode() for t in batch["text"]]):
             yield pd.DataFrame({"key": keys[text], "at": at, "anchor": value})
@@ -156,7 +163,7 @@ def _around(hot: bool):
     frequent to compare in one task the digest of each window."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _sliced(batches):
             texts = [t.encode() for t in batch["text"]]
             marks = [np.asarray(m) for m in batch["marks"]]
             sizes = np.array([len(m) for m in marks])
@@ -249,7 +256,7 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _sliced(batches):
             rows = []
             for text, ranges in zip(batch["text"], batch["ranges"], strict=True):
                 raw = text.encode()

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, key int, size string, hash int, passes int"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, key int, size string, hash int, passes int, _id int, _node string, _sha string"
 
 
 def prose(seed: int, words: int) -> str:
@@ -19,7 +19,7 @@ def as_docs(spark, texts, ids=None, sources=None):
     """Documents with extra columns whose names the operators use themselves."""
     ids = range(len(texts)) if ids is None else ids
     sources = ["web"] * len(texts) if sources is None else sources
-    rows = [(i, t, None, s, None, "x", 1, None, 2, 3) for i, t, s in zip(ids, texts, sources, strict=True)]
+    rows = [(i, t, None, s, None, "x", 1, None, 2, 3, 4, "y", "z") for i, t, s in zip(ids, texts, sources, strict=True)]
     return spark.createDataFrame(rows, SCHEMA)
 
 
