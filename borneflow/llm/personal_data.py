@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import random
 import re
+import string
 import zlib
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,8 +29,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+USER = string.ascii_letters + string.digits + "._%+-"
+HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# Any match that starts inside a number would match from its first digit too.
+IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone")
@@ -71,6 +75,22 @@ SCHEMA = "doc_id long, known array<struct<kind:string,start:int,end:int>>, spans
 Span = tuple[str, int, int]
 
 
+def _cover(spans: list[Span]) -> list[tuple[int, int]]:
+    """The stretches that the spans cover, apart from each other and in order."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(s[1:] for s in spans):
+        if out and start < out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
+def _is_free(span: Span, cover: list[tuple[int, int]]) -> bool:
+    before = bisect_left(cover, (span[2],))
+    return not before or cover[before - 1][1] <= span[1]
+
+
 def _luhn(digits: str) -> bool:
     doubled = (sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
@@ -80,9 +100,23 @@ def _digits(text: str) -> str:
     return re.sub(r"[^0-9]", "", text)
 
 
+def _emails(text: str) -> Iterator[Span]:
+    """E-mail addresses, leftmost first. Looking left from each '@' keeps the
+    work in proportion to the text, however long its words are."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        user = text[free:at]
+        start = free + len(user.rstrip(USER))
+        free = at + 1
+        if start < at and (host := HOST.match(text, at)):
+            free = host.end()
+            yield "email", start, free
+        at = text.find("@", free)
+
+
 def known_spans(text: str) -> list[Span]:
     """Spans of the plain formats, by kind, then start."""
-    out = [("email", *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
+    out = list(_emails(text))
     # Of a long number only three digits without leading zeros can be at most 255.
     small = (m for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split(".")))
     out += [("ip", *m.span()) for m in small]
@@ -246,7 +280,8 @@ def training_rows(text: str) -> list[tuple[int, float, list[float]]]:
     """Place, label and features of the rows that a text gives."""
     draw = random.Random(zlib.crc32(text.encode("utf-8", "replace")))
     known = known_spans(text)
-    out = [(s[1], 0.0, span_features(text, s)) for s in proposals(text)[:20] if not _overlaps(s, known) and is_other(text, s)]
+    cover = _cover(known)
+    out = [(s[1], 0.0, span_features(text, s)) for s in proposals(text)[:20] if _is_free(s, cover) and is_other(text, s)]
     made = [(1.0, s[1], s[2], unusual_spelling(s[0], text[s[1] : s[2]], draw)) for s in known[:20] if s[0] != "ip"]
     gaps = [m.start() + 1 for m in re.finditer(r"[^\W0-9] (?=[^\W0-9])", text[:20_000])]
     words = re.findall(r"[A-Za-z]{2,12}", text[:2_000])
@@ -329,10 +364,6 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 40, rate: float = 0.3,
     return model
 
 
-def _overlaps(span: Span, others: list[Span]) -> bool:
-    return any(s < span[2] and span[1] < e for _, s, e in others)
-
-
 def train_trees(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_spans: int = SAMPLE_SPANS) -> BoostedTrees:
     """Fit the trees on about ``sample_docs`` documents, all if there are
     fewer, chosen by a hash of their id; ``sample_spans`` bounds the rows.
@@ -379,13 +410,15 @@ def find_personal_data(docs: DataFrame, trees: BoostedTrees, id_col: str = "doc_
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
             known = [known_spans(t) if t else [] for t in texts]
-            fresh = [(k, s) for k, t in enumerate(texts) if t for s in proposals(t) if not _overlaps(s, known[k])]
+            cover = [_cover(k) for k in known]
+            fresh = [(k, s) for k, t in enumerate(texts) if t for s in proposals(t) if _is_free(s, cover[k])]
             spans = [list(k) for k in known]
             if fresh:
                 scores = trees.score(np.array([span_features(texts[k], s) for k, s in fresh]))
                 for i in np.argsort(-scores, kind="stable"):
                     k, s = fresh[i]
-                    if scores[i] >= trees.threshold and not _overlaps(s, spans[k]):
+                    if scores[i] >= trees.threshold and _is_free(s, cover[k]):
+                        insort(cover[k], s[1:])
                         spans[k].append(_named(texts[k], s))
             rows = [sorted(x, key=lambda s: (KINDS.index(s[0]), s[1])) for x in spans]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "known": _structs(known), "spans": _structs(rows)})
