@@ -262,19 +262,20 @@ def check_insee_codes(points: DataFrame, communes: DataFrame) -> DataFrame:
 
 def paris_district_status(paris: DataFrame) -> DataFrame:
     """Paris-feed rows and total power per district and folded status."""
-    status = F.lower(F.trim(F.col("statut_pdc")))
+    status = F.lower(strip_edges("statut_pdc"))
     return paris.groupBy("arrondissement", status.alias("status")).agg(
         _n(), F.sum("puissance_nominale").alias("total_kw")
     )
 
 
 def coverage_grid_density(points: DataFrame, cell_degrees: float = 0.1) -> DataFrame:
-    """Rows and distinct stations per longitude/latitude grid cell."""
+    """Rows and distinct stations per longitude/latitude grid cell. Cells
+    whose number is beyond the range of an integer are left out."""
     lon, lat = lon_lat("coordonneesXY")
     scale = 1.0 / cell_degrees
     cells = points.select(
-        F.floor(lon * scale).cast("int").alias("cell_x"),
-        F.floor(lat * scale).cast("int").alias("cell_y"),
+        F.floor(lon * scale).try_cast("int").alias("cell_x"),
+        F.floor(lat * scale).try_cast("int").alias("cell_y"),
         "id_station_itinerance",
     ).where(F.col("cell_x").isNotNull() & F.col("cell_y").isNotNull())
     return cells.groupBy("cell_x", "cell_y").agg(
@@ -397,8 +398,8 @@ def operator_power_capacity_by_department(state: DataFrame, communes: DataFrame)
     )
 
 
-# The first amount in euros per kWh: '0,30 €/kWh', '0.45 EUR / kWh'.
-PRICE_PER_KWH = r"(?i)([0-9]+(?:[.,][0-9]+)?)\s*(?:€|EUR)\s*/\s*kWh"
+# The first amount in euros per kWh: '0,30 €/kWh', '0.45 EUR /kWh'.
+PRICE_PER_KWH = r"(?i)([0-9]+(?:[.,][0-9]+)?)\s*(?:€|EUR)\s*/kWh"
 
 
 def energy_price_by_operator(latest: DataFrame) -> DataFrame:

@@ -101,8 +101,10 @@ def null_rate_by_column(df: DataFrame) -> DataFrame:
 
 def verify_dataset(spark: SparkSession, path: str, keys: Sequence[str] = tuple(PARTITION_KEYS)) -> DataFrame:
     """Read a partitioned dataset back and count the rows of each partition
-    (the NULL partition included). Only the partition folders are read."""
-    return spark.read.parquet(path).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    (the NULL partition included). Only the partition folders are read. Keys
+    are integers; a dataset without rows has no partitions."""
+    folders = spark.read.schema(", ".join(f"`{k}` int" for k in keys)).parquet(path)
+    return folders.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def latest_partitions(df: DataFrame, n: int = 10) -> DataFrame:

@@ -16,7 +16,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -241,14 +241,19 @@ def build_silver(spark: SparkSession, cfg: RunConfig) -> dict[str, DataFrame]:
     """Both bronze datasets merged (the Paris feed replacing national rows
     coded 75056), coordinates parsed, written as a partitioned catalog table
     at the silver path. Returns the table read back by name, in merge order,
-    and its row count."""
+    and the number of rows written, counted by the write itself."""
     national = read_committed(spark, cfg.bronze_national_path, _bronze_schema(cfg.national_schema))
     paris = read_committed(spark, cfg.bronze_paris_path, _bronze_schema(cfg.paris_schema))
     merged = silver_rows(national, paris)
     order = merged.columns
-    write_catalog_table(merged, cfg.silver_table, cfg.silver_path)
-    back = spark.table(cfg.silver_table).select(*order)
-    return {"silver": back, "row_count": row_count(back)}
+    written = Observation()
+    write_catalog_table(merged, cfg.silver_table, cfg.silver_path, observation=written)
+    return {"silver": spark.table(cfg.silver_table).select(*order), "row_count": _counted(spark, written)}
+
+
+def _counted(spark: SparkSession, written: Observation) -> DataFrame:
+    """The row count that a write has observed, as ``row_count`` reports it."""
+    return spark.createDataFrame([(written.get["n_rows"],)], "n_rows long")
 
 
 def read_silver(spark: SparkSession, cfg: RunConfig) -> DataFrame:
@@ -262,7 +267,8 @@ def read_silver(spark: SparkSession, cfg: RunConfig) -> DataFrame:
 
 
 def build_gold_detail(spark: SparkSession, cfg: RunConfig) -> dict[str, DataFrame]:
-    """Publish the silver rows unchanged to the detail table."""
+    """Publish the silver rows unchanged to the detail table. Their count comes
+    from the Parquet footers; a database write can't observe it."""
     silver = read_silver(spark, cfg)
     _publish(cfg, silver, cfg.detail_table)
     return {"detail": silver, "row_count": row_count(silver)}

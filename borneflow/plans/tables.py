@@ -161,13 +161,14 @@ def merged_ranking(spark, data_dir):
 # ------------------------------------------------- bronze-derived reports
 
 
-def _bronze_national_path(spark, data_dir) -> str:
+def _bronze_national(spark, data_dir):
     """Write the bronze national dataset (staged rows, partitioned by date)
-    to a new folder and return its path."""
+    to a new folder; its path and schema."""
     staged = C.null_sentinel_dates(national(spark, data_dir))
     path = work_path(spark, "bronze-national")
-    write_partitioned_parquet(C.with_partition_columns(staged, run_date_of(spark)), path)
-    return path
+    rows = C.with_partition_columns(staged, run_date_of(spark))
+    write_partitioned_parquet(rows, path)
+    return path, rows.schema
 
 
 def distinct_partitions(spark, data_dir):
@@ -181,16 +182,16 @@ def latest_partitions(spark, data_dir):
 
 
 def list_partitions(spark, data_dir):
-    return R.list_partitions(scan_parquet(spark, _bronze_national_path(spark, data_dir)))
+    return R.list_partitions(scan_parquet(spark, *_bronze_national(spark, data_dir)))
 
 
 def verify_dataset(spark, data_dir):
-    return R.verify_dataset(spark, _bronze_national_path(spark, data_dir))
+    return R.verify_dataset(spark, _bronze_national(spark, data_dir)[0])
 
 
 def scan_parquet_job(spark, data_dir):
     """The bronze national dataset read back from its folders."""
-    return scan_parquet(spark, _bronze_national_path(spark, data_dir))
+    return scan_parquet(spark, *_bronze_national(spark, data_dir))
 
 
 def write_partitioned_parquet_job(spark, data_dir):
@@ -198,16 +199,16 @@ def write_partitioned_parquet_job(spark, data_dir):
     rows = C.with_partition_columns(paris(spark, data_dir), run_date_of(spark))
     path = work_path(spark, "bronze-paris")
     write_partitioned_parquet(rows, path)
-    return scan_parquet(spark, path).select(*rows.columns)
+    return scan_parquet(spark, path, rows.schema).select(*rows.columns)
 
 
 def refresh_bronze_dates(spark, data_dir):
     """Bronze national dataset after replacing only the partitions touched by
     the upsert changes."""
-    path = _bronze_national_path(spark, data_dir)
+    path, schema = _bronze_national(spark, data_dir)
     batch = V.changes_as_national_rows(changes(spark, data_dir), NATIONAL_COLUMNS, run_date_of(spark))
     replace_partitions(batch, path)
-    return scan_parquet(spark, path)
+    return scan_parquet(spark, path, schema)
 
 
 # ------------------------------------------------------------ analytics
@@ -556,29 +557,30 @@ def refresh_paris_slice(spark, data_dir, deliveries_per_run=15):
     return read_silver(spark, cfg)
 
 
-def write_jdbc(spark, data_dir):
-    """The Paris feed written twice to a serving table and read back."""
+def _served(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """Replace a serving table with ``rows`` and read it back. One column more
+    deals its rows into ranges, so that several tasks read it."""
+    from borneflow.plans.layers import READ_PART, READ_PARTS
     from borneflow.sinks.jdbc import write_jdbc as write
     from borneflow.sources.jdbc import scan_jdbc
 
     url, props = serving_database(spark)
-    rows = paris(spark, data_dir)
-    write(rows, url, "paris_points_copy", props, batch_size=500)
-    write(rows, url, "paris_points_copy", props, batch_size=500)
-    back = scan_jdbc(spark, url, "paris_points_copy", props)
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(READ_PARTS)).cast("int")
+    write(rows.withColumn(READ_PART, part), url, table, props)
+    back = scan_jdbc(spark, url, table, props, READ_PART, lower_bound=0, upper_bound=READ_PARTS)
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in rows.schema.fields])
 
 
+def write_jdbc(spark, data_dir):
+    """The Paris feed written twice to a serving table and read back."""
+    rows = paris(spark, data_dir)
+    _served(spark, rows, "paris_points_copy")
+    return _served(spark, rows, "paris_points_copy")
+
+
 def build_station_table(spark, data_dir):
     """Replace the serving table of charging stations and read it back."""
-    from borneflow.sinks.jdbc import write_jdbc as write
-    from borneflow.sources.jdbc import scan_jdbc
-
-    url, props = serving_database(spark)
-    rows = A.station_table(V.latest_record_per_point(national(spark, data_dir)))
-    write(rows, url, "charging_stations", props)
-    back = scan_jdbc(spark, url, "charging_stations", props)
-    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in rows.schema.fields])
+    return _served(spark, A.station_table(V.latest_record_per_point(national(spark, data_dir))), "charging_stations")
 
 
 def build_point_registry(spark, data_dir):

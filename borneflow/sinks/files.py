@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from borneflow.schemas import PARTITION_KEYS
 
@@ -64,12 +65,17 @@ def write_catalog_table(
     name: str,
     path: str,
     keys: Sequence[str] = tuple(PARTITION_KEYS),
+    observation: Observation | None = None,
 ) -> str:
     """Replace the external Parquet table ``name`` stored at ``path``,
-    partitioned by ``keys``, and register it in the session catalog."""
+    partitioned by ``keys``, and register it in the session catalog. An
+    ``observation`` gets the number of rows written as ``n_rows``."""
+    rows = _clustered(df, keys)
+    if observation is not None:
+        # Behind the shuffle, where a task that runs again isn't counted twice.
+        rows = rows.observe(observation, F.count(F.lit(1)).alias("n_rows"))
     (
-        _clustered(df, keys)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .format("parquet")
         .partitionBy(*keys)
