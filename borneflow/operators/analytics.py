@@ -9,7 +9,7 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from borneflow.functions.dates import strict_date, utc_date, utc_timestamp
@@ -297,12 +297,17 @@ def power_unit_suspects(national: DataFrame, paris: DataFrame, threshold: float
     return both.withColumn("kw_if_watts", F.col("power_kw") / 1000.0)
 
 
+def looks_swapped(lon: Column, lat: Column) -> Column:
+    """Whether the pair would lie in mainland France the other way round."""
+    return lon.between(41.0, 51.5) & lat.between(-5.5, 10.0)
+
+
 def flag_swapped_coordinates(points: DataFrame) -> DataFrame:
     """Rows whose parsed (lon, lat) look like (lat, lon) for mainland France,
     with the corrected pair."""
     lon, lat = lon_lat("coordonneesXY")
     parsed = points.select("id_pdc_itinerance", "coordonneesXY", lon.alias("lon"), lat.alias("lat"))
-    return parsed.where(F.col("lon").between(41.0, 51.5) & F.col("lat").between(-5.5, 10.0)).select(
+    return parsed.where(looks_swapped(F.col("lon"), F.col("lat"))).select(
         "id_pdc_itinerance", "coordonneesXY", "lon", "lat",
         F.col("lat").alias("fixed_lon"), F.col("lon").alias("fixed_lat"),
     )

@@ -394,6 +394,42 @@ def cross_feed_near_duplicates(spark, data_dir):
     return near(national(spark, data_dir), paris(spark, data_dir))
 
 
+def link_stations_across_feeds(spark, data_dir):
+    from borneflow.operators.linkage import link_stations
+
+    return link_stations(national(spark, data_dir), paris(spark, data_dir))
+
+
+def commune_spelling_clusters(spark, data_dir):
+    from borneflow.operators.spelling import commune_spelling_clusters as clusters
+
+    return clusters(national(spark, data_dir), communes(spark, data_dir))
+
+
+def points_in_any_period(spark, data_dir):
+    """Overlap of the weeks' changed points, from one stored summary per day."""
+    from borneflow.operators.periods import daily_points, weekly_overlap
+
+    path = work_path(spark, "points-by-day")
+    daily_points(changes(spark, data_dir)).write.parquet(path)
+    return weekly_overlap(spark.read.parquet(path))
+
+
+def delivery_drift(spark, data_dir):
+    """Shifts of the deliveries' fields, from one stored summary per delivery."""
+    from borneflow.operators import drift
+
+    path = work_path(spark, "delivery-summaries")
+    drift.summarise_deliveries(changes(spark, data_dir)).write.parquet(path)
+    return drift.delivery_drift(spark.read.parquet(path))
+
+
+def commissioning_breaks(spark, data_dir):
+    from borneflow.operators.breaks import commissioning_breaks as breaks
+
+    return breaks(V.latest_record_per_point(national(spark, data_dir)), communes(spark, data_dir))
+
+
 def fill_commune_from_nearest(spark, data_dir):
     from borneflow.operators.spatial import fill_commune_from_nearest as fill
 
