@@ -415,6 +415,17 @@ def points_in_any_period(spark, data_dir):
     return weekly_overlap(spark.read.parquet(path))
 
 
+def column_dependencies(spark, data_dir):
+    """The rules between columns; the rows that break them are stored beside."""
+    from borneflow.operators import dependencies
+
+    points = national(spark, data_dir)
+    rules = dependencies.column_dependencies(points)
+    listed = [(r.determinant, r.dependent) for r in rules.collect()]
+    dependencies.breaking_rows(points, listed).write.parquet(work_path(spark, "rows-breaking-rules"))
+    return rules
+
+
 def delivery_drift(spark, data_dir):
     """Shifts of the deliveries' fields, from one stored summary per delivery."""
     from borneflow.operators import drift
