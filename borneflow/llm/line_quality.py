@@ -200,6 +200,8 @@ def train_line_field(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMP
         .limit(sample_docs)
     )
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
+    # One text for each id, however often rows repeat it.
+    rows = rows.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -209,7 +211,7 @@ def train_line_field(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMP
             yield pd.DataFrame({"doc_id": b["doc_id"], "quality": b["quality"], "lines": [f.ravel() for f in found]})
 
     sample = rows.mapInPandas(measured, "doc_id long, quality int, lines array<double>").toPandas()
-    sample = sample.sort_values("doc_id", kind="stable").head(2 * sample_docs)
+    sample = sample.sort_values("doc_id")
     features = [np.asarray(x, dtype=float).reshape(-1, FEATURES) for x in sample["lines"]]
     return fit_field(features, [q == 1 for q in sample["quality"]])
 

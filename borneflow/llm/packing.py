@@ -1,7 +1,7 @@
 """Packing documents into padded batches with optimal length buckets.
 
 Batches pad every document to the upper bound of its length bucket. A dynamic
-program over the histogram of all document lengths chooses the bounds that
+program over the exact histogram of all document lengths chooses the bounds that
 waste the fewest padding tokens; inside a bucket, as many documents form a
 batch as its token budget holds.
 """
@@ -16,49 +16,64 @@ from borneflow.llm.common import stored, word_count
 
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
-# Lengths keep this many leading bits in the histogram, so it has at most
-# 2**BITS cells per power of two, whatever the corpus holds.
-BITS = 6
 ROWS_PER_SHARD = 50_000
 
 
+def _one_more_bucket(lengths: list[int], docs: list[int], best: list[int]) -> tuple[list[int], np.ndarray]:
+    """Least padded tokens of the first j lengths with one bucket more than in
+    ``best``, and where that last bucket starts.
+
+    A bucket over lengths i..j pads ``docs[j] - docs[i]`` documents to the
+    longest of them. For every start that is a line in the bound; bounds only
+    grow, so the lowest line is found by moving along their lower hull."""
+    hull: list[int] = []
+    at = 0
+    found, starts = [0], np.zeros(len(lengths) + 1, dtype=np.int32)
+    for j, bound in enumerate(lengths, start=1):
+        new = j - 1
+        while len(hull) >= at + 2:
+            one, two = hull[-2:]
+            # The middle line is nowhere lowest.
+            if (best[new] - best[one]) * (docs[two] - docs[one]) > (best[two] - best[one]) * (docs[new] - docs[one]):
+                break
+            hull.pop()
+        hull.append(new)
+        while at + 1 < len(hull) and best[hull[at + 1]] - docs[hull[at + 1]] * bound <= best[hull[at]] - docs[hull[at]] * bound:
+            at += 1
+        starts[j] = hull[at]
+        found.append(best[hull[at]] + (docs[j] - docs[hull[at]]) * bound)
+    return found, starts
+
+
 def optimal_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """Upper bounds of at most ``buckets`` length buckets that minimise the
     padding ``sum(count * (bound - length))``. ``lengths`` is ascending, and
     every bound is one of them."""
-    m = len(lengths)
-    docs = np.concatenate([[0.0], np.cumsum(counts, dtype=float)])
-    # Padded tokens up to each bound; the documents' own tokens are the same for every split.
-    best = lengths * docs[1:]
-    chosen = []
-    for _ in range(min(buckets, m) - 1):
-        # cost[i, j]: buckets before end at cell i, this one covers i+1..j.
-        cost = best[:, None] + (docs[None, 1:] - docs[1:, None]) * lengths[None, :]
-        cost[np.tril_indices(m, -1)] = np.inf
-        chosen.append(cost.argmin(axis=0))
-        best = cost.min(axis=0)
-    bounds, j = [m - 1], m - 1
-    for back in reversed(chosen):
-        j = back[j]
-        bounds.append(j)
-    return sorted({int(lengths[i]) for i in bounds})
+    sizes = [int(n) for n in lengths]
+    docs = [0, *(int(n) for n in np.cumsum(counts, dtype=np.int64))]
+    # With one bucket everything is padded to the longest length so far.
+    best = [0, *(n * d for n, d in zip(sizes, docs[1:], strict=True))]
+    layers = []
+    for _ in range(min(buckets, len(sizes)) - 1):
+        best, starts = _one_more_bucket(sizes, docs, best)
+        layers.append(starts)
+    bounds, j = [], len(sizes)
+    for starts in reversed(layers):
+        bounds.append(sizes[j - 1])
+        j = int(starts[j])
+        if not j:
+            break
+    if j:
+        bounds.append(sizes[j - 1])
+    return bounds[::-1]
 
 
 def length_buckets(lengths: DataFrame, buckets: int = BUCKETS) -> list[int]:
     """The optimal bucket bounds for the ``n_tokens`` of all rows. The driver
-    gets the histogram only: a few thousand cells at most."""
-    bits = F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))) - BITS
-    cell = F.floor(F.col("n_tokens") / F.pow(F.lit(2.0), F.greatest(bits, F.lit(0))))
-    cells = (
-        lengths.groupBy(F.greatest(bits, F.lit(0)).alias("power"), cell.alias("cell"))
-        .agg(F.max("n_tokens").alias("length"), F.count(F.lit(1)).alias("n"))
-        .select("length", "n")
-        .collect()
-    )
-    if not cells:
-        return []
-    cells.sort()
-    return optimal_bounds(np.array([c.length for c in cells]), np.array([c.n for c in cells]), buckets)
+    gets the number of documents of each length. Lengths are few: T tokens
+    hold at most the square root of 2T different ones."""
+    cells = lengths.groupBy("n_tokens").count().toPandas().sort_values("n_tokens")
+    return optimal_bounds(cells["n_tokens"].to_numpy(), cells["count"].to_numpy(), buckets) if len(cells) else []
 
 
 def pack_documents(

@@ -123,6 +123,21 @@ def test_bounds_waste_the_fewest_tokens():
         assert waste(optimal_bounds(lengths, counts, buckets)) == best
 
 
+def test_bounds_are_optimal_for_many_long_documents():
+    # The plain recurrence over all starts of the last bucket.
+    draw = np.random.default_rng(5)
+    for _ in range(30):
+        lengths = np.sort(draw.choice(20_000, 60, replace=False))
+        counts = draw.integers(1, 1000, 60) ** int(draw.integers(1, 3))
+        docs = np.concatenate([[0], np.cumsum(counts)])
+        best = np.concatenate([[0], lengths * docs[1:]]).astype(float)
+        for buckets in range(1, 7):
+            bounds = np.array(optimal_bounds(lengths, counts, buckets))
+            assert bounds[-1] == lengths[-1] and len(bounds) <= buckets
+            assert (counts * bounds[np.searchsorted(bounds, lengths)]).sum() == best[-1]
+            best = np.array([0, *(min(best[i] + (docs[j] - docs[i]) * lengths[j - 1] for i in range(j)) for j in range(1, 61))])
+
+
 def test_packing_fills_batches(documents, odd_docs, no_docs):
     for docs in (documents, odd_docs):
         rows = pack_documents(docs, token_budget=4096).collect()
@@ -145,3 +160,11 @@ def test_packing_over_several_shards(spark, monkeypatch):
     docs = as_docs(spark, [prose(i, 10) for i in range(100)])
     slots = [(r.batch, r.slot) for r in pack_documents(docs, token_budget=80).collect()]
     assert sorted(slots) == [(i // 8, i % 8) for i in range(100)]
+
+
+def test_one_repeated_id_gives_one_training_text(spark):
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    rows = spark.range(100_000).selectExpr("1L as doc_id", "concat('a line with words ', id % 7) as text")
+    docs = rows.unionByName(as_docs(spark, ["### $$$ %%%"], [2]).select("doc_id", "text"))
+    one = train_line_field(docs.dropDuplicates(["doc_id", "text"]), labels)
+    assert np.array_equal(train_line_field(docs, labels).emit, one.emit)
