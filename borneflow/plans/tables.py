@@ -459,6 +459,12 @@ def fast_charger_gap_by_commune(spark, data_dir):
     return gap(national(spark, data_dir), communes(spark, data_dir))
 
 
+def next_station_sites(spark, data_dir):
+    from borneflow.operators.sites import next_station_sites as sites
+
+    return sites(national(spark, data_dir), communes(spark, data_dir))
+
+
 def site_clusters_connected(spark, data_dir):
     from borneflow.operators.graph import site_clusters_connected as sites
 
