@@ -465,6 +465,12 @@ def next_station_sites(spark, data_dir):
     return sites(national(spark, data_dir), communes(spark, data_dir))
 
 
+def charging_stops_by_commune(spark, data_dir):
+    from borneflow.operators.trips import charging_stops_by_commune as stops
+
+    return stops(national(spark, data_dir), communes(spark, data_dir))
+
+
 def site_clusters_connected(spark, data_dir):
     from borneflow.operators.graph import site_clusters_connected as sites
 
