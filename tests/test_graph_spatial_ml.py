@@ -157,3 +157,16 @@ def test_sequence_within_key_splits_hot_keys(spark, zone):
                 for r in df.select("key", "tie", F.row_number().over(w).alias("seq"),
                                    F.lead("ts").over(w).alias("nxt")).collect()}
     assert got == expected
+
+
+def _broadcasts(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
+
+
+def test_replicated_positions_are_not_broadcast(spark, tmp_path):
+    # Small files, which Spark broadcasts if it is free to.
+    for name in ("a", "b"):
+        spark.createDataFrame(_points(1, 20), f"{name} string, lon double, lat double").write.parquet(f"{tmp_path}/{name}")
+    left, right = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("a", "b"))
+    assert _broadcasts(left.join(right.drop("lon", "lat"), left["a"] == right["b"])) > 0
+    assert _broadcasts(pairs_within(left, right, 60.0)) == 0
