@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from borneflow.plans import layers
+from borneflow.plans import layers, tables
 from borneflow.schemas import NATIONAL_COLUMNS
+from borneflow.session import is_local
 
 RUN = dt.date(2025, 6, 18)
 
@@ -133,3 +135,15 @@ def test_layer_groups_run_in_order(spark, cfg):
     gold = layers.build_gold(spark, cfg)
     assert [tuple(r) for r in gold["ranking"].collect()] == [("Lyon", 3), ("Paris", 2)]
     assert gold["row_count"].first()["n_rows"] == 5
+
+
+@pytest.mark.parametrize("master, alone", [("local[4]", True), ("local-cluster[2,1,1024]", False), ("yarn", False)])
+def test_only_one_process_is_local(master, alone):
+    assert is_local(SimpleNamespace(sparkContext=SimpleNamespace(master=master))) is alone
+
+
+def test_clusters_without_a_database_stage_to_files(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(tables, "is_local", lambda spark: False)
+    assert tables.build_bronze_national(spark, small_dir).count() == tables.national(spark, small_dir).count()
+    with pytest.raises(RuntimeError, match="serving database"):
+        tables.build_gold_ranking(spark, small_dir)
