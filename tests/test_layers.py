@@ -147,3 +147,10 @@ def test_clusters_without_a_database_stage_to_files(spark, small_dir, monkeypatc
     assert tables.build_bronze_national(spark, small_dir).count() == tables.national(spark, small_dir).count()
     with pytest.raises(RuntimeError, match="serving database"):
         tables.build_gold_ranking(spark, small_dir)
+
+
+@pytest.mark.parametrize("job", [tables.build_silver, tables.write_catalog_table])
+def test_silver_needs_no_database(spark, small_dir, monkeypatch, job):
+    monkeypatch.setattr(tables, "serving_database", lambda spark: pytest.fail("no database is needed"))
+    monkeypatch.setattr(tables, "is_local", lambda spark: False)
+    assert job(spark, small_dir).count() > tables.paris(spark, small_dir).count()
