@@ -170,3 +170,10 @@ def test_replicated_positions_are_not_broadcast(spark, tmp_path):
     left, right = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("a", "b"))
     assert _broadcasts(left.join(right.drop("lon", "lat"), left["a"] == right["b"])) > 0
     assert _broadcasts(pairs_within(left, right, 60.0)) == 0
+
+
+def test_replicated_cells_are_not_broadcast(spark, tmp_path):
+    spark.createDataFrame(_points(1, 20), "a string, lon double, lat double").write.parquet(f"{tmp_path}/a")
+    _, near = links_within(spark.read.parquet(f"{tmp_path}/a"), 30.0)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [cx#" in plan and "BroadcastHashJoin [cx#" not in plan
