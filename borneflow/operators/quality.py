@@ -12,6 +12,7 @@ from borneflow.functions.dates import is_sentinel_text, partition_date, resolve_
 from borneflow.functions.geo import lon_lat
 from borneflow.functions.numbers import power_kw
 from borneflow.functions.text import is_blank, is_placeholder_id, operator_key
+from borneflow.operators.grouping import group_wide_rows
 
 # Quarantine rules, in reporting order.
 RULES = ("missing_id", "bad_coordinates", "bad_power", "bad_date")
@@ -103,7 +104,7 @@ def quality_scorecard_by_operator(df: DataFrame, run_date=None) -> DataFrame:
 
 def dedupe_exact_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row (NULL equal to NULL) with ``n_copies``."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    return group_wide_rows(df, df.columns, F.count(F.lit(1)).alias("n_copies"))
 
 
 def duplicate_point_ids(df: DataFrame, key: str = "id_pdc_itinerance") -> DataFrame:
