@@ -25,8 +25,10 @@ from borneflow.llm.common import stored, text_slices, whole_text
 
 MAX_WORDS = 3
 # Suffixes that one group may hold, and words and pairs that may be split over groups.
-GROUP_SUFFIXES = 500_000
+GROUP_SUFFIXES = 250_000
 MAX_SPLIT = 100_000
+# Texts that a task turns into Python objects at once.
+PIECE_ROWS = 1_000
 # Phrases of a language that are ranked in one task before the final ranking.
 RANK_ROWS = 200_000
 
@@ -61,8 +63,9 @@ def distinct_suffixes(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndar
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    for batch in batches:
-        langs, texts = batch.column("lang").to_pylist(), [t.encode() for t in batch.column("text").to_pylist()]
+    # A whole batch of texts as Python objects would take several times its size.
+    for piece in (b.slice(at, PIECE_ROWS) for b in batches for at in range(0, b.num_rows, PIECE_ROWS)):
+        langs, texts = piece.column("lang").to_pylist(), piece.column("text").cast(pa.binary()).to_pylist()
         for part in text_slices(texts):
             held: dict[str, list[bytes]] = {}
             for lang, text in zip(langs[part], texts[part], strict=True):

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from borneflow.llm import phrase_mining
@@ -69,3 +70,11 @@ def test_scores_are_exact_beyond_64_bits(spark):
     rows = [(10**14 + 7, 10**14 + 7, 10**14 + 7), (3 * 10**13, 10**14, 9 * 10**13 + 1), (10, 10**14, 10), (1, 3, 1)]
     found = spark.createDataFrame(rows, "a long, l long, r long").select(_score("a", "l", "r").alias("s"))
     assert [r.s for r in found.collect()] == [10**6 * a * a // (l * r) for a, l, r in rows]
+
+
+def test_texts_are_unpacked_in_small_pieces():
+    rows = 2 * phrase_mining.PIECE_ROWS + 1
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "fr", "en"] * rows, "text": [f"é {i}" for i in range(3 * rows)]})
+    held = list(phrase_mining._by_language(iter([batch])))
+    assert max(len(texts) for _, texts in held) <= phrase_mining.PIECE_ROWS
+    assert sorted(t for _, texts in held for t in texts) == sorted(f"é {i}".encode() for i in range(3 * rows))
