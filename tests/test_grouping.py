@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from borneflow.operators.grouping import group_wide_rows
-from borneflow.operators.quality import dedupe_exact_rows
+from borneflow.operators.quality import dedupe_exact_rows, duplicate_point_ids
 from borneflow.operators.registry import point_registry
 from borneflow.operators.versions import latest_record_per_point
 from borneflow.plans import tables
@@ -24,5 +24,5 @@ def test_large_and_small_groups_agree_with_a_plain_aggregate(spark):
 
 def test_rows_are_dealt_before_they_are_combined(spark, small_dir, capsys):
     national, paris = tables.national(spark, small_dir), tables.paris(spark, small_dir)
-    for grouped in (latest_record_per_point(national), dedupe_exact_rows(national), point_registry(national, paris)):
+    for grouped in (latest_record_per_point(national), dedupe_exact_rows(national), duplicate_point_ids(national), point_registry(national, paris)):
         assert "REPARTITION_BY_COL" in plan_of(grouped, capsys)
