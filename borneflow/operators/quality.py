@@ -49,23 +49,25 @@ def quarantine_invalid_points(df: DataFrame, run_date=None) -> tuple[DataFrame,
 
 
 def write_checked(df: DataFrame, path: str, run_date=None) -> str:
-    """Check every row once and write the valid rows to ``path/status=valid``
-    and the quarantined rows, with their reasons, to
-    ``path/status=quarantined``."""
-    tagged = with_reasons(df, run_date)
-    status = F.when(F.size("reasons") > 0, "quarantined").otherwise("valid")
-    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    """Write the valid rows to ``path/status=valid`` and the quarantined rows,
+    with their reasons, to ``path/status=quarantined``.
+
+    Each folder has a write of its own. A single write would sort every task's
+    whole input by status to fill one folder after the other."""
+    valid, quarantined = quarantine_invalid_points(df, run_date)
+    valid.write.mode("overwrite").parquet(f"{path}/status=valid")
+    quarantined.write.mode("overwrite").parquet(f"{path}/status=quarantined")
     return path
 
 
 def read_valid(spark, path: str) -> DataFrame:
     """Rows that broke no rule, as written by ``write_checked``."""
-    return spark.read.parquet(path).where(F.col("status") == "valid").drop("reasons", "status")
+    return spark.read.parquet(f"{path}/status=valid")
 
 
 def read_quarantined(spark, path: str) -> DataFrame:
     """Quarantined rows with their reasons, as written by ``write_checked``."""
-    return spark.read.parquet(path).where(F.col("status") == "quarantined").drop("status")
+    return spark.read.parquet(f"{path}/status=quarantined")
 
 
 def rule_counts(quarantined: DataFrame) -> DataFrame:

@@ -96,3 +96,15 @@ def test_quarantine_outputs_and_rule_counts(spark, feeds, tmp_path):
     counts = {r["rule"]: r["n_rows"] for r in checked["rule_counts"].collect()}
     exploded = quarantined.select(F.explode("reasons").alias("r")).groupBy("r").count().collect()
     assert {r["r"]: r["count"] for r in exploded} == {k: v for k, v in counts.items() if v}
+
+
+def test_checked_rows_are_written_without_sorting_by_status(spark, feeds, tmp_path, monkeypatch):
+    def split(*keys):
+        raise AssertionError(f"a task's rows are sorted by {keys}")
+
+    monkeypatch.setattr("pyspark.sql.readwriter.DataFrameWriter.partitionBy", split)
+    # An empty feed has both folders too.
+    checked = Q.check_and_split(feeds[0].limit(0), str(tmp_path / "checked"), "2025-06-18")
+    assert checked["valid"].columns == feeds[0].columns
+    assert checked["quarantined"].columns == [*feeds[0].columns, "reasons"]
+    assert checked["valid"].count() == checked["quarantined"].count() == 0
