@@ -130,6 +130,15 @@ def test_power_model_beats_mean_on_held_out_rows(spark, mid_dir):
     assert filled.where(F.col("power_kw").isNull()).count() == 0
 
 
+def test_training_rows_are_spread_over_tasks(spark):
+    from borneflow.operators.ml import spread_for_training
+
+    rows = spark.range(1_000).coalesce(1)
+    sizes = spread_for_training(rows, 100).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 1_000 and max(r["count"] for r in sizes) < 150
+    assert spread_for_training(rows) is rows
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Paris"])
 def test_sequence_within_key_splits_hot_keys(spark, zone):
     import datetime as dt
