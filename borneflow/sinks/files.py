@@ -85,13 +85,14 @@ def write_catalog_table(
     return name
 
 
-def write_csv_folders(df: DataFrame, path: str, key: str, sep: str = ",") -> str:
+def write_csv_folders(df: DataFrame, path: str, key: str, sep: str = ",", grouped: bool = False) -> str:
     """Replace ``path`` with comma-separated files that have a header, one
     folder ``<key>=<value>`` per key value. Fields holding the separator, a
     quote or a line break are quoted, inner quotes doubled, and edge spaces
-    are written as they are."""
+    are written as they are. Rows that are already ``grouped`` by the key over
+    the tasks are written without another shuffle."""
     (
-        _clustered(df, [key])
+        _clustered(df, [] if grouped else [key])
         .write.mode("overwrite")
         .option("header", True)
         .option("sep", sep)
